@@ -25,38 +25,42 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters removed from both ends of time and category text.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_space(c: Column | str) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
+
+
+# Text patterns of the two accepted report time forms, and the marker that pins
+# the text to a zero offset so parsing never consults the session time zone.
+US_PATTERN = "M/d/yyyy h:mm:ss a"
+ISO_PATTERN = "yyyy-MM-dd HH:mm:ss"
+_ZERO_OFFSET = " +0000"
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def _wall_clock(s: Column, pattern: str) -> Column:
+    instant = F.try_to_timestamp(F.concat(s, F.lit(_ZERO_OFFSET)), F.lit(pattern + " Z"))
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
 
 
 def parse_report_time(c: Column | str) -> Column:
     """Parse report text into ``timestamp_ntz``; anything not in an accepted form gives null.
 
-    Accepted, after removing surrounding white space:
-    ``M/d/yyyy h:mm:ss a`` (e.g. ``6/15/2016 11:31:00 PM``) and ``yyyy-MM-dd HH:mm:ss``.
-    Impossible dates such as ``2019-02-30`` give null, never an error, because the
-    fields are assembled with ``try_make_timestamp_ntz``.
+    Accepted, after removing surrounding white space: ``M/d/yyyy h:mm:ss a``
+    (month, day and hour of one or two digits, e.g. ``6/15/2016 11:31:00 PM``) and
+    ``yyyy-MM-dd HH:mm:ss``. Impossible dates such as ``2019-02-30`` give null,
+    never an error. The text is parsed as a zero-offset instant and turned back
+    into a wall-clock time from its epoch seconds, so the session time zone (and
+    its daylight-saving gaps) never changes the result. The expression is kept
+    small on purpose: a plan repeats it in filters and projections and compiles
+    each copy.
     """
     s = strip_space(c)
-    parts = F.split(s, "[/ :-]")
-
-    def part(i: int) -> Column:
-        return F.element_at(parts, i).try_cast("int")
-
-    us_hour12 = part(4) % 12
-    us_pm = F.upper(F.element_at(parts, 7)) == F.lit("PM")
-    us = F.try_make_timestamp_ntz(
-        part(3), part(1), part(2),
-        us_hour12 + F.when(us_pm, F.lit(12)).otherwise(F.lit(0)),
-        part(5), part(6),
-    )
-    iso = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
-    return (
-        F.when(s.rlike(US_FORM), us)
-        .when(s.rlike(ISO_FORM), iso)
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
-    )
+    return F.coalesce(_wall_clock(s, US_PATTERN), _wall_clock(s, ISO_PATTERN))
 
 
 def monday_of(c: Column | str) -> Column:

@@ -75,8 +75,11 @@ def series_count_maps(counts: DataFrame, keys: Sequence[str], period: str, targe
 
 def _with_calendar(counts: DataFrame, keys: Sequence[str], period: str, step: str, target: str) -> DataFrame:
     maps = series_count_maps(counts, keys, period, target)
-    # The bounds are a global aggregate: always exactly one row, so the broadcast is size-bounded.
-    bounds = period_bounds(counts, period)
+    # The bounds are a global aggregate over the per-series maps (so the plan reuses
+    # their shuffle instead of rescanning the events); always exactly one row, so
+    # the broadcast is size-bounded.
+    bounds = maps.agg(F.min(F.array_min(F.map_keys("_counts"))).alias("_lo"),
+                      F.max(F.array_max(F.map_keys("_counts"))).alias("_hi"))
     return (maps.crossJoin(F.broadcast(bounds))
             .withColumn("_calendar", F.sequence(F.col("_lo"), F.col("_hi"), F.expr(STEPS[step]))))
 
