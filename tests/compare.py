@@ -1,45 +1,59 @@
-"""Compare a Spark result with a DuckDB statement, row for row, ignoring order."""
+"""Compare a Spark result with a DuckDB statement, row for row, ignoring order.
+
+Rows are normalised (arrays and maps to tuples, dates kept), sorted, paired and
+compared; doubles match within a relative tolerance, everything else exactly.
+"""
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 
 import duckdb
 from pyspark.sql import DataFrame
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits)
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
-        return _norm(v.tolist(), digits)
+        return _norm(v.tolist())
     return v
 
 
-def spark_rows(df: DataFrame, digits: int = 6) -> Counter:
-    return Counter(tuple(_norm(x, digits) for x in r) for r in df.collect())
+def _sort_key(v):
+    if v is None:
+        return (0, "")
+    if isinstance(v, float):
+        return (1, round(v, 3))
+    if isinstance(v, tuple):
+        return (2, tuple(_sort_key(x) for x in v))
+    return (3, str(v))
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def spark_rows(df: DataFrame) -> list[tuple]:
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
 
 
-def duck_rows(con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6) -> Counter:
-    cur = con.execute(sql)
-    return Counter(tuple(_norm(x, digits) for x in r) for r in cur.fetchall())
+def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> list[tuple]:
+    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_sort_key)
 
 
-def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6) -> None:
-    got = spark_rows(df, digits)
-    want = duck_rows(con, sql, digits)
-    assert sum(got.values()) == sum(want.values()), (sum(got.values()), sum(want.values()))
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing={list(missing.items())[:5]} extra={list(extra.items())[:5]}"
+def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, rel: float = 1e-6) -> None:
+    got, want = spark_rows(df), duck_rows(con, sql)
+    assert len(got) == len(want), (len(got), len(want))
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, rel)]
+    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
