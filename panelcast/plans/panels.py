@@ -336,3 +336,4 @@ def reload_panel_csv(spark: SparkSession, data_dir: str, output: str | None = No
         panel = panel.withColumn("target", F.format_string("%d.0", F.col("target")))
     write_panel_csv(panel, target)
     return read_panel_csv(spark, target)
+RELOAD_PANEL_CSV_SQL = WEEKLY_PANEL_SQL

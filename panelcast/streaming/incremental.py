@@ -26,6 +26,7 @@ from panelcast.operators.panel import kept_reports
 from panelcast.operators.sizing import broadcast_if_small
 from panelcast.session import work_dir
 from panelcast.sources.tables import read_offense_reports
+from panelcast.streaming.jobs import STREAMING_WEEKLY_COUNTS_SQL
 
 
 def merged_days(spark: SparkSession, store: str) -> DataFrame | None:
@@ -89,3 +90,7 @@ def incremental_panel_merge(spark: SparkSession, data_dir: str, store: str | Non
     merge_daily_batches(spark, reports, store)
     merge_daily_batches(spark, reports, store)
     return stored_counts(spark, store)
+
+
+# DuckDB: the stored counts after every day is merged equal the sparse weekly counts of the whole feed.
+INCREMENTAL_PANEL_MERGE_SQL = STREAMING_WEEKLY_COUNTS_SQL

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.time import monday_of, parse_report_time
 from panelcast.operators.quality import with_reasons
+from panelcast.plans.panels import CURRENT_OFFENSES_SQL, REPORTED_AT_SQL
 from panelcast.session import work_dir
 from panelcast.sources.tables import OFFENSE_REPORTS_SCHEMA, read_offense_codes
 from panelcast.streaming.sinks import append_sink, read_appended, read_latest, write_batch
@@ -183,3 +184,26 @@ def streaming_current_offenses(spark: SparkSession, data_dir: str, work: str | N
     work = work or work_dir(spark, "streaming_current_offenses")
     run_current_offenses(report_stream(spark, data_dir), f"{work}/offenses", f"{work}/checkpoint")
     return read_current_offenses(spark, f"{work}/offenses")
+
+
+# DuckDB statements of the final tables once the whole feed has arrived.
+STREAMING_WEEKLY_COUNTS_SQL = f"""
+SELECT offense_category_id AS series_id, CAST(date_trunc('week', {REPORTED_AT_SQL}) AS DATE) AS period,
+       count(offense_id) AS target
+FROM offense_reports WHERE {REPORTED_AT_SQL} IS NOT NULL AND offense_category_id IS NOT NULL
+GROUP BY ALL
+"""
+
+STREAMING_REPORT_INGEST_SQL = f"""
+SELECT incident_id, offense_id, offense_type_id, offense_category_id, precinct_id, {REPORTED_AT_SQL} AS reported_at,
+       ingested_at
+FROM offense_reports
+WHERE offense_id IS NOT NULL AND {REPORTED_AT_SQL} IS NOT NULL
+  AND offense_category_id IN (SELECT offense_category_id FROM offense_codes)
+  AND (offense_code, offense_code_extension) IN (SELECT (offense_code, offense_code_extension) FROM offense_codes)
+"""
+
+STREAMING_CURRENT_OFFENSES_SQL = f"""
+SELECT offense_id, incident_id, offense_type_id, offense_category_id, reported_date, victim_count, ingested_at
+FROM ({CURRENT_OFFENSES_SQL})
+"""
