@@ -127,3 +127,32 @@ def observed_panel(counts: DataFrame, keys: Sequence[str], label: str, target: s
     return (maps.crossJoin(F.broadcast(spine))
             .select(*keys, "_counts", F.explode("_spine").alias(label))
             .select(*keys, label, _lookup(F.col("_counts"), F.col(label)).alias(target)))
+
+
+def build_panel(events: DataFrame, keys: Sequence[str], time_col: str, id_col: str, granularity: str = "week",
+                period_key: str = "date", spine: str = "calendar", target: str = "target") -> DataFrame:
+    """Events with caller-named columns -> zero-filled count panel ``keys, period, target``.
+
+    ``granularity`` is 'day', 'week' (Monday), 'month' or 'year'. With
+    ``period_key='date'`` periods are first-day dates and the spine is the full
+    calendar (``spine='calendar'``) or only periods observed somewhere
+    (``spine='observed'``). With ``period_key='label'`` periods are the text
+    labels of a calendar-keyed report: 'yyyy-ww' (calendar year and ISO week),
+    'yyyy', two-digit month of year (pooled across years) or the date; labels
+    cannot be stepped, so the spine is always the observed labels.
+    """
+    from panelcast.functions.time import (month_label, month_start, monday_of, reference_week_label,
+                                          year_start)
+
+    keys = list(keys)
+    if period_key == "label":
+        label = {"day": F.date_format(F.to_date(time_col), "yyyy-MM-dd"), "week": reference_week_label(time_col),
+                 "month": month_label(time_col), "year": F.date_format(F.to_date(time_col), "yyyy")}[granularity]
+        counts = count_by_period(events.withColumn("period", label), keys, "period", id_col, target)
+        return observed_panel(counts, keys, "period", target)
+    key = {"day": F.to_date(time_col), "week": monday_of(time_col), "month": month_start(time_col),
+           "year": year_start(time_col)}[granularity]
+    counts = count_by_period(events.withColumn("period", key), keys, "period", id_col, target)
+    if spine == "observed":
+        return observed_panel(counts, keys, "period", target)
+    return dense_panel(counts, keys, "period", granularity, target)

@@ -28,6 +28,7 @@ from panelcast.plans.channels import SERIES_KEYS, channel, pack_channels, window
 from panelcast.plans.panels import CUTOFF, kept_weekly_counts, weekly_panel
 from panelcast.operators.panel import dense_arrays
 from panelcast.session import checkpoint_root, work_dir
+from panelcast.sources.forecast_json import write_forecast_jsonl
 from panelcast.sources.series_json import read_channel, write_channels
 from panelcast.sources.tables import read_offense_reports
 
@@ -261,7 +262,7 @@ def batch_forecast(spark: SparkSession, data_dir: str, model_path: str | None =
     model = GlobalCountModel.load(spark, model_path)
     rows = forecast_series(model, channel(spark, data_dir, "test"))
     if output:
-        forecast_rows_to_lines(rows).write.mode("overwrite").option("dateFormat", "yyyy-MM-dd").json(output)
+        write_forecast_jsonl(forecast_rows_to_lines(rows), output)
     return rows
 
 

@@ -107,3 +107,33 @@ def test_plan_prunes_columns_and_stays_in_the_jvm(spark, small_dir):
         df._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "IsNotNull(offense_category_id)" in plan
+
+
+def test_event_csv_to_panel_in_both_modes(spark, tmp_path):
+    from panelcast.operators.panel import build_panel
+    from panelcast.sources.events import read_events_csv
+
+    # Made-up events in the two accepted text forms.
+    (tmp_path / "e.csv").write_text(
+        "OFFENSE_ID,REPORTED_DATE,OFFENSE_CATEGORY_ID\n"
+        "1,1/1/2016 10:00:00 AM,a\n2,2016-01-04 00:00:00,a\n4,1/5/2016 12:00:00 PM,b\n5,2016-01-18 08:00:00,b\n")
+    ev = read_events_csv(spark, str(tmp_path / "e.csv"), time_col="REPORTED_DATE")
+    dense = build_panel(ev, ["OFFENSE_CATEGORY_ID"], "REPORTED_DATE", "OFFENSE_ID")
+    assert dense.count() == 2 * 4 and dense.agg(F.sum("target")).first()[0] == 4
+    observed = build_panel(ev, ["OFFENSE_CATEGORY_ID"], "REPORTED_DATE", "OFFENSE_ID", spine="observed")
+    assert observed.count() == 2 * 3
+    labels = build_panel(ev, ["OFFENSE_CATEGORY_ID"], "REPORTED_DATE", "OFFENSE_ID", period_key="label")
+    assert sorted({r["period"] for r in labels.collect()}) == ["2016-01", "2016-03", "2016-53"]
+
+
+def test_forecast_jsonl_round_trip(spark, tmp_path):
+    from panelcast.sources.forecast_json import read_forecast_jsonl, write_forecast_jsonl
+
+    df = spark.createDataFrame([("a", 1, D(2020, 1, 6), {"0.1": [0.0, 1.0], "0.5": [1.0, 2.0], "0.9": [3.0, 4.0]})],
+                               "offense_category_id string, precinct_id bigint, start date, "
+                               "quantiles map<string, array<double>>")
+    write_forecast_jsonl(df, str(tmp_path / "f"))
+    back = read_forecast_jsonl(spark, str(tmp_path / "f") + "/*.json",
+                               [("offense_category_id", T.StringType()), ("precinct_id", T.LongType())])
+    r = back.first()
+    assert r["start"] == D(2020, 1, 6) and r["quantiles"]["0.5"] == [1.0, 2.0]
