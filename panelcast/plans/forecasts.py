@@ -380,3 +380,22 @@ SELECT c.offense_category_id, c.precinct_id, c.period, c.target,
 FROM p c LEFT JOIN p b ON b.offense_category_id = c.offense_category_id AND b.precinct_id = c.precinct_id
                        AND b.period = c.period - INTERVAL 364 DAY
 """
+
+
+def seasonal_naive_holdout_rmse(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF,
+                                horizon: int = 52) -> DataFrame:
+    """Holdout RMSE and MAE of the seasonal-naive stand-in per (category, precinct) and pooled (null keys)."""
+    r = seasonal_naive_report(spark, data_dir, cutoff, horizon).where(F.col("predicted").isNotNull())
+    err = F.col("predicted") - F.col("target")
+    return (r.withColumn("err", err)
+            .groupingSets([SERIES_KEYS, []], *SERIES_KEYS)
+            .agg(F.count(F.lit(1)).alias("points"), F.sqrt(F.avg(F.col("err") * F.col("err"))).alias("rmse"),
+                 F.avg(F.abs("err")).alias("mae")))
+
+
+SEASONAL_NAIVE_HOLDOUT_RMSE_SQL = f"""
+SELECT offense_category_id, precinct_id, count(*) AS points, sqrt(avg((predicted - target) * (predicted - target))) AS rmse,
+       avg(abs(predicted - target)) AS mae
+FROM ({SEASONAL_NAIVE_REPORT_SQL}) WHERE predicted IS NOT NULL
+GROUP BY GROUPING SETS ((offense_category_id, precinct_id), ())
+"""

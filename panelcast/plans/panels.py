@@ -337,3 +337,33 @@ def reload_panel_csv(spark: SparkSession, data_dir: str, output: str | None = No
     write_panel_csv(panel, target)
     return read_panel_csv(spark, target)
 RELOAD_PANEL_CSV_SQL = WEEKLY_PANEL_SQL
+
+
+def canonical_weekly_panel(spark: SparkSession, data_dir: str, max_dimension_rows: int = 1_000_000) -> DataFrame:
+    """The weekly panel with spelling variants folded into their canonical category.
+
+    A category text whose normal form (trimmed, lower case, '-' as '_') is a
+    canonical id of the code table counts under that id; any other text keeps
+    its own series. The mapping is computed once per distinct text and joined
+    back as a size-checked broadcast (there are few distinct texts).
+    """
+    from panelcast.operators.quality import normal_category
+    from panelcast.operators.sizing import broadcast_if_small
+    from panelcast.sources.tables import read_offense_codes
+
+    reports = read_offense_reports(spark, data_dir)
+    canon = read_offense_codes(spark, data_dir).select(F.col(CATEGORY).alias("_canon")).distinct()
+    texts = reports.where(F.col(CATEGORY).isNotNull()).select(F.col(CATEGORY).alias("_raw")).distinct()
+    mapping = (texts.join(broadcast_if_small(canon, max_dimension_rows),
+                          normal_category(F.col("_raw")) == F.col("_canon"), "left")
+               .select("_raw", F.coalesce("_canon", "_raw").alias("_series")))
+    folded = (reports.join(broadcast_if_small(mapping, max_dimension_rows), reports[CATEGORY] == mapping["_raw"], "left")
+              .withColumn(CATEGORY, F.col("_series")).drop("_raw", "_series"))
+    return weekly_panel_from_reports(folded)
+
+
+CANONICAL_WEEKLY_PANEL_SQL = WEEKLY_PANEL_SQL.replace(
+    "FROM offense_reports\n",
+    "FROM (SELECT * REPLACE (coalesce((SELECT max(c.offense_category_id) FROM offense_codes c "
+    "WHERE c.offense_category_id = replace(lower(trim(r.offense_category_id)), '-', '_')), "
+    "r.offense_category_id) AS offense_category_id) FROM offense_reports r)\n")

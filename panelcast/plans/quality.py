@@ -139,3 +139,68 @@ SELECT t.raw_category, c.canonical, t.rows
 FROM t LEFT JOIN c ON c.canonical = replace(lower(trim(t.raw_category)), '-', '_')
 WHERE t.raw_category NOT IN (SELECT canonical FROM c)
 """
+
+
+def correction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week of an offense's first report: offenses, how many were corrected later, and what changed.
+
+    An offense is corrected when it has more than one distinct version. Its
+    first version is the earliest ingested (ties to the smallest row), its
+    current version the latest (ties to the greatest row). Counted changes:
+    category, report time text and a raised victim count; ``mean_days`` is the
+    mean time from first to current version among corrected offenses.
+    """
+    reports = distinct_rows(read_offense_reports(spark, data_dir)).where(F.col("offense_id").isNotNull())
+    cols = ["ingested_at", "offense_category_id", "reported_date", "victim_count", "incident_id", "offense_code",
+            "offense_code_extension", "offense_type_id"]
+    row = F.struct(*[F.col(c) for c in cols])
+    per = reports.groupBy("offense_id").agg(
+        F.count(F.lit(1)).alias("versions"), F.min(row).alias("first"), F.max(row).alias("last"))
+    first_time = parse_report_time(F.col("first.reported_date"))
+    per = per.where(first_time.isNotNull()).select(
+        F.trunc(F.to_date(first_time), "week").alias("period"),
+        (F.col("versions") > 1).alias("corrected"),
+        (~F.col("first.offense_category_id").eqNullSafe(F.col("last.offense_category_id"))).alias("cat"),
+        (~F.col("first.reported_date").eqNullSafe(F.col("last.reported_date"))).alias("date"),
+        F.coalesce(F.col("last.victim_count") > F.col("first.victim_count"), F.lit(False)).alias("victims"),
+        (F.timestamp_diff("SECOND", F.col("first.ingested_at"), F.col("last.ingested_at")) / 86400.0).alias("days"))
+    c = F.col("corrected")
+    return per.groupBy("period").agg(
+        F.count(F.lit(1)).alias("offenses"), F.count(F.when(c, 1)).alias("corrected"),
+        F.count(F.when(c & F.col("cat"), 1)).alias("category_changes"),
+        F.count(F.when(c & F.col("date"), 1)).alias("date_changes"),
+        F.count(F.when(c & F.col("victims"), 1)).alias("victim_raises"),
+        F.avg(F.when(c, F.col("days"))).alias("mean_days"))
+
+
+_VERSION_ORDER = ("ingested_at {d}, offense_category_id {d}, reported_date {d}, victim_count {d}, incident_id {d}, "
+                  "offense_code {d}, offense_code_extension {d}, offense_type_id {d}")
+
+# DuckDB: first and current version per offense with nulls lowest, then the weekly profile.
+CORRECTION_PROFILE_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM offense_reports WHERE offense_id IS NOT NULL),
+v AS (
+  SELECT *, count(*) OVER (PARTITION BY offense_id) AS versions,
+         row_number() OVER (PARTITION BY offense_id ORDER BY {_VERSION_ORDER.format(d="ASC NULLS FIRST")}) AS up,
+         row_number() OVER (PARTITION BY offense_id ORDER BY {_VERSION_ORDER.format(d="DESC NULLS LAST")}) AS down
+  FROM r
+),
+o AS (
+  SELECT f.offense_id, f.versions, f.ingested_at AS f_at, l.ingested_at AS l_at,
+         f.offense_category_id AS f_cat, l.offense_category_id AS l_cat, f.reported_date AS f_date,
+         l.reported_date AS l_date, f.victim_count AS f_v, l.victim_count AS l_v
+  FROM v f JOIN v l ON l.offense_id = f.offense_id AND l.down = 1 WHERE f.up = 1
+),
+p AS (
+  SELECT CAST(date_trunc('week', {REPORTED_AT_SQL.replace("reported_date", "f_date")}) AS DATE) AS period,
+         versions > 1 AS corrected, f_cat IS DISTINCT FROM l_cat AS cat, f_date IS DISTINCT FROM l_date AS dt,
+         coalesce(l_v > f_v, false) AS victims, (epoch(l_at) - epoch(f_at)) / 86400.0 AS days
+  FROM o WHERE {REPORTED_AT_SQL.replace("reported_date", "f_date")} IS NOT NULL
+)
+SELECT period, count(*) AS offenses, count(*) FILTER (WHERE corrected) AS corrected,
+       count(*) FILTER (WHERE corrected AND cat) AS category_changes,
+       count(*) FILTER (WHERE corrected AND dt) AS date_changes,
+       count(*) FILTER (WHERE corrected AND victims) AS victim_raises,
+       avg(days) FILTER (WHERE corrected) AS mean_days
+FROM p GROUP BY period
+"""
