@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from panelcast import __version__
 from panelcast.operators.model import (ForecastSettings, GlobalCountModel, dispersion_column, examples, feature_names,
                                        fit, forecast_windows)
 from panelcast.plans.channels import SERIES_KEYS, channel, pack_channels, windows_from
@@ -211,10 +212,12 @@ def tune_forecaster(spark: SparkSession, data_dir: str, n_trials: int = 8, paral
     ``rmse``. Without ``work`` the search keeps its state in a folder under the
     shared checkpoint storage named after the data and seed, so a rerun resumes.
     """
-    work = work or _search_folder(spark, "tune_forecaster", data_dir, n_trials, seed)
+    settings = draw_trials(n_trials, seed)
+    work = work or _search_folder(spark, "tune_forecaster", __version__, data_dir,
+                                  *[sorted(s.params().items()) for s in settings])
     train = channel(spark, data_dir, "train")
     test = channel(spark, data_dir, "test")
-    return run_trials(spark, train, test, draw_trials(n_trials, seed), work, parallel)
+    return run_trials(spark, train, test, settings, work, parallel)
 
 
 def best_settings(trials: DataFrame) -> tuple[int, dict]:
@@ -301,3 +304,15 @@ def end_to_end_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = CU
     return (j.where(target.isNotNull())
             .select(*SERIES_KEYS, "period", "step", target.cast("bigint").alias("target"),
                     F.col("q50").alias("predicted"), "q10", "q90"))
+
+
+def best_model_path(spark: SparkSession, work: str) -> str:
+    """The saved model of the lowest-RMSE trial of a finished search in ``work``."""
+    trials = spark.read.schema(TRIALS_SCHEMA).parquet(f"{work}/trials")
+    trial_id, _ = best_settings(trials)
+    return f"{work}/models/trial_{trial_id}"
+
+
+def load_best_model(spark: SparkSession, work: str) -> GlobalCountModel:
+    """Load the chosen trial's model for batch forecasting, instead of naming a trial by hand."""
+    return GlobalCountModel.load(spark, best_model_path(spark, work))
