@@ -155,6 +155,9 @@ class GlobalCountModel:
 def fit(train_examples: DataFrame, s: ForecastSettings) -> GlobalCountModel:
     """Fit the Poisson GLM on examples with a label, then estimate the dispersion on the same rows."""
     data = train_examples.where(F.col("label").isNotNull())
+    if data.limit(1).count() == 0:
+        raise ValueError(f"no training windows: every series is shorter than context {s.context} "
+                         f"plus horizon {s.horizon}, or all labels are missing")
     assembler = VectorAssembler(inputCols=feature_names(s), outputCol="features")
     glm = GeneralizedLinearRegression(family="poisson", link="log", offsetCol="offset", labelCol="label",
                                       featuresCol="features", regParam=s.reg_param, maxIter=s.max_iter,

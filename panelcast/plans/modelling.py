@@ -13,6 +13,7 @@ import datetime as dt
 import hashlib
 import math
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -276,7 +277,8 @@ def end_to_end_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = CU
     1. Build the precinct panel and pack it into train (weeks before ``cutoff``)
        and test channels, written as JSON Lines and read back.
     2. Tune on an earlier split: fit on the train arrays without their last 52
-       weeks, score on those 52 weeks, so the reported weeks never pick the model.
+       weeks, score on those 52 weeks, so the reported weeks never pick the model
+       (the search uses the longest context that fits the shorter arrays).
     3. Refit the best settings on the full train arrays, save and reload the model.
     4. Forecast the 52 weeks from ``cutoff`` and join the quantiles to the actual
        weeks: one row per (series, forecast week) that has an actual.
@@ -291,9 +293,13 @@ def end_to_end_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = CU
     horizon = STATIC_SETTINGS["horizon"]
     inner = train.select(*SERIES_KEYS, "start", F.slice("target", 1, F.size("target") - horizon).alias("target")) \
         .where(F.size("target") > 0)
-    trials = run_trials(spark, inner, train, draw_trials(n_trials, seed), f"{work}/search", parallel)
+    # The earlier split is 52 weeks shorter; its search uses the longest context that still fits.
+    shortest = inner.agg(F.min(F.size("target"))).first()[0] or 0
+    context = max(1, min(STATIC_SETTINGS["context"], shortest - horizon))
+    searched = [replace(s, context=context) for s in draw_trials(n_trials, seed)]
+    trials = run_trials(spark, inner, train, searched, f"{work}/search", parallel)
     _, params = best_settings(trials)
-    model = fit_series(train, settings_from_params(params))
+    model = fit_series(train, replace(settings_from_params(params), context=STATIC_SETTINGS["context"]))
     model.save(spark, f"{work}/model")
     model = GlobalCountModel.load(spark, f"{work}/model")
     fc = forecast_series(model, train)

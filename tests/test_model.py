@@ -139,3 +139,20 @@ def test_tuning_is_seeded_and_resumes(spark, small_dir, tmp_path):
     assert [tuple(r) for r in first] == [tuple(r) for r in again]
     assert len(first) == 2 and all(r["rmse"] >= 0 for r in first)
     assert (tmp_path / "search" / "models" / "trial_1" / "pipeline").exists()
+
+
+def test_end_to_end_forecast(spark, small_dir, tmp_path):
+    from panelcast.plans.forecasts import precinct_arrays
+
+    out = modelling.end_to_end_forecast(spark, small_dir, n_trials=2, work=str(tmp_path / "run"))
+    pdf = out.toPandas()
+    assert len(pdf) > 0
+    assert (pdf.q10 <= pdf.predicted).all() and (pdf.predicted <= pdf.q90).all() and (pdf.q10 >= 0).all()
+    assert (pdf.period >= dt.date(2019, 12, 30)).all() and pdf.step.between(1, 52).all()
+    actual = precinct_arrays(spark, small_dir).select(
+        "offense_category_id", "precinct_id", F.explode(F.arrays_zip("periods", "values")).alias("e")).select(
+        "offense_category_id", "precinct_id", F.col("e.periods").alias("period"), F.col("e.values").alias("target"))
+    joined = out.join(actual, ["offense_category_id", "precinct_id", "period"])
+    assert joined.count() == len(pdf)
+    assert joined.where(out["target"] != actual["target"]).count() == 0
+    assert (tmp_path / "run" / "model" / "pipeline").exists()
