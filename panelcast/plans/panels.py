@@ -278,8 +278,9 @@ def as_of_weekly_panel(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     The ``ingested_at`` filter is pushed into the Parquet scan, so rows that
     arrived later are skipped by row-group statistics where possible.
     """
-    reports = read_offense_reports(spark, data_dir).where(
-        F.col("ingested_at") < F.lit(as_of).cast("timestamp_ntz"))
+    # Cast from text so the moment stays a wall-clock time whatever the session or process time zone.
+    moment = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    reports = read_offense_reports(spark, data_dir).where(F.col("ingested_at") < moment)
     return weekly_panel_from_reports(reports)
 
 

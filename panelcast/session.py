@@ -13,13 +13,29 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for large clusters: start with many shuffle partitions and let adaptive
+# execution merge them to ~256 MB each, split skewed join partitions, read files in
+# 256 MB splits and keep streaming state (one row per offense, growing with the feed)
+# in RocksDB instead of executor memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "panelcast", shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
     """Create or reuse a session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
     run time and splits skewed join partitions; ANSI mode stays on so bad casts
-    fail loudly instead of producing nulls.
+    fail loudly instead of producing nulls. ``cluster`` adds ``CLUSTER_SETTINGS``.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +49,8 @@ def build_session(master: str | None = None, app_name: str = "panelcast", shuffl
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    if cluster:
+        conf.update(CLUSTER_SETTINGS)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

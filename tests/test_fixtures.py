@@ -167,3 +167,16 @@ def test_no_events_gives_empty_panel_with_schema(spark):
     p = dense_panel(empty, ["series_id"], "period", "week")
     assert p.count() == 0
     assert [f.name for f in p.schema.fields] == ["series_id", "period", "target"]
+
+
+def test_as_of_cut_ignores_time_zones(spark, small_dir):
+    from panelcast.plans import panels
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    base = panels.as_of_weekly_panel(spark, small_dir).collect()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        shifted = panels.as_of_weekly_panel(spark, small_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(base) == sorted(shifted)

@@ -111,3 +111,18 @@ def test_incremental_merge_ignores_uncommitted_runs(spark, small_dir, tmp_path):
     stray = spark.read.parquet(f"{store}/counts").drop("run_id")
     stray.write.parquet(f"{store}/counts/run_id=rstopped")
     assert_same(incremental.stored_counts(spark, store), duck_for(small_dir), incremental.INCREMENTAL_PANEL_MERGE_SQL)
+
+
+def test_current_offenses_with_rocksdb_state(spark, small_dir, feed, tmp_path):
+    from pyspark.sql import SparkSession
+
+    from panelcast.session import CLUSTER_SETTINGS
+
+    base, parts = feed
+    inbox, table, ckpt = str(tmp_path / "inbox"), str(tmp_path / "cur"), str(tmp_path / "ckpt")
+    feed_into(spark, parts, inbox)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    s2 = SparkSession.builder.getOrCreate().newSession()
+    s2.conf.set(key, CLUSTER_SETTINGS[key])
+    jobs.run_current_offenses(jobs.report_stream(s2, inbox, None, 2), table, ckpt)
+    assert_same(jobs.read_current_offenses(s2, table), duck_for(small_dir), jobs.STREAMING_CURRENT_OFFENSES_SQL)
