@@ -86,7 +86,7 @@ def _two_digits(c: Column) -> Column:
     return F.lpad(c.cast("string"), 2, "0")
 
 
-def reference_week_label(c: Column | str) -> Column:
+def calendar_year_week_label(c: Column | str) -> Column:
     """Calendar year, '-', two-digit ISO week number (e.g. 2016-01-01 -> '2016-53').
 
     This mixes the calendar year with the ISO week, so the first days of January

@@ -141,12 +141,12 @@ def build_panel(events: DataFrame, keys: Sequence[str], time_col: str, id_col: s
     'yyyy', two-digit month of year (pooled across years) or the date; labels
     cannot be stepped, so the spine is always the observed labels.
     """
-    from panelcast.functions.time import (month_label, month_start, monday_of, reference_week_label,
+    from panelcast.functions.time import (month_label, month_start, monday_of, calendar_year_week_label,
                                           year_start)
 
     keys = list(keys)
     if period_key == "label":
-        label = {"day": F.date_format(F.to_date(time_col), "yyyy-MM-dd"), "week": reference_week_label(time_col),
+        label = {"day": F.date_format(F.to_date(time_col), "yyyy-MM-dd"), "week": calendar_year_week_label(time_col),
                  "month": month_label(time_col), "year": F.date_format(F.to_date(time_col), "yyyy")}[granularity]
         counts = count_by_period(events.withColumn("period", label), keys, "period", id_col, target)
         return observed_panel(counts, keys, "period", target)

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.time import add_weeks, reference_week_label
+from panelcast.functions.time import add_weeks, calendar_year_week_label
 from panelcast.operators.panel import dense_arrays
 from panelcast.operators.quality import distinct_rows
 from panelcast.operators.series import count_equal, non_null_count, numbers_from_text, total_double
@@ -179,7 +179,7 @@ def forecast_calendar(spark: SparkSession, data_dir: str, horizon: int = HORIZON
     e = t.select(*SERIES_KEYS, last.alias("_last"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     period = add_weeks("_last", F.col("step"))
     return e.select(*SERIES_KEYS, F.col("step").cast("int").alias("step"), period.alias("period"),
-                    reference_week_label(period).alias("week_label"))
+                    calendar_year_week_label(period).alias("week_label"))
 
 
 FORECAST_CALENDAR_SQL = f"""

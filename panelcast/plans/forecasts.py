@@ -13,13 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.time import add_weeks, reference_week_label
+from panelcast.functions.time import add_weeks, calendar_year_week_label
 from panelcast.operators.forecasts import (BAND_NAMES, FORECAST_ORIGIN, MODEL, forecast_lines, level_map, path,
                                            points_with_actuals, report_rows, series_forecast_maps, unpack_bands,
                                            unpack_level)
 from panelcast.operators.panel import dense_arrays, observed_panel
 from panelcast.plans.panels import (CATEGORY, CUTOFF, PRECINCT, PRECINCT_PANEL_SQL, WEEKLY_PANEL_SQL,
-                                    kept_weekly_counts, reference_week_counts)
+                                    kept_weekly_counts, year_week_counts)
 from panelcast.plans.profiles import weekly_arrays
 from panelcast.sources.tables import QUANTILE_LEVELS, read_forecast_records, read_offense_reports
 
@@ -177,10 +177,10 @@ def scored_weeks(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL)
 
 SCORED_WEEKS_SQL = f"SELECT * FROM ({FORECAST_REPORT_SQL}) WHERE predicted IS NOT NULL"
 
-# The report calendar reproduced from the reference job: weekly Wednesdays from
+# The report calendar of the year-week report: weekly Wednesdays from
 # 2020-01-01, at most 54 of them (the extra ticks are cut by the shorter path).
-REFERENCE_FIRST_WEDNESDAY = dt.date(2020, 1, 1)
-REFERENCE_TICKS = 54
+REPORT_FIRST_WEDNESDAY = dt.date(2020, 1, 1)
+REPORT_TICKS = 54
 
 
 def forecast_report_reference_labels(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL,
@@ -192,12 +192,12 @@ def forecast_report_reference_labels(spark: SparkSession, data_dir: str, model:
     shorter of the path and 54 ticks, and matched to actuals by its label. With
     ``output`` the report is written as headered CSV, overwriting.
     """
-    counts = reference_week_counts(read_offense_reports(spark, data_dir), SERIES_KEYS)
+    counts = year_week_counts(read_offense_reports(spark, data_dir), SERIES_KEYS)
     actuals = observed_panel(counts, SERIES_KEYS, "year_week")
     ls = lines(spark, data_dir).where(F.col(MODEL) == model)
-    e = ls.select(*SERIES_KEYS, F.posexplode(F.slice(path("0.5"), 1, REFERENCE_TICKS)).alias("pos", "predicted"))
-    e = e.withColumn("week_of", add_weeks(F.lit(REFERENCE_FIRST_WEDNESDAY), F.col("pos")))
-    f = (e.groupBy(*SERIES_KEYS, reference_week_label("week_of").alias("year_week"))
+    e = ls.select(*SERIES_KEYS, F.posexplode(F.slice(path("0.5"), 1, REPORT_TICKS)).alias("pos", "predicted"))
+    e = e.withColumn("week_of", add_weeks(F.lit(REPORT_FIRST_WEDNESDAY), F.col("pos")))
+    f = (e.groupBy(*SERIES_KEYS, calendar_year_week_label("week_of").alias("year_week"))
          .agg(F.avg("predicted").alias("predicted"), F.min("week_of").alias("week_of")))
     report = actuals.join(f, [*SERIES_KEYS, "year_week"], "left").select(
         *SERIES_KEYS, "year_week", "target", "predicted", "week_of")
@@ -206,7 +206,7 @@ def forecast_report_reference_labels(spark: SparkSession, data_dir: str, model:
     return report
 
 
-REFERENCE_LABEL_REPORT_SQL = f"""
+YEAR_WEEK_REPORT_SQL = f"""
 WITH k AS (
   SELECT offense_category_id, precinct_id, offense_id,
          strftime({{t}}, '%Y') || '-' || lpad(CAST(weekofyear({{t}}) AS VARCHAR), 2, '0') AS year_week

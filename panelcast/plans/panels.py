@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.time import monday_of, month_label, month_start, reference_week_label, year_start
+from panelcast.functions.time import monday_of, month_label, month_start, calendar_year_week_label, year_start
 from panelcast.operators.panel import count_by_period, dense_panel, kept_reports, observed_panel
 from panelcast.operators.quality import latest_versions
 from panelcast.sources.panel_csv import read_panel_csv, write_panel_csv
@@ -235,9 +235,9 @@ FROM ser s CROSS JOIN spine m LEFT JOIN counts n ON n.series_id = s.series_id AN
 """
 
 
-def reference_week_counts(reports: DataFrame, keys=(CATEGORY,)) -> DataFrame:
+def year_week_counts(reports: DataFrame, keys=(CATEGORY,)) -> DataFrame:
     """Sparse counts per series and calendar-year/ISO-week label over kept rows."""
-    kept = kept_reports(reports, keys).withColumn("year_week", reference_week_label("reported_at"))
+    kept = kept_reports(reports, keys).withColumn("year_week", calendar_year_week_label("reported_at"))
     return count_by_period(kept, keys, "year_week", "offense_id")
 
 
@@ -247,7 +247,7 @@ def build_reference_week_panel(spark: SparkSession, data_dir: str, output: str |
     Labels order as text, so '2016-53' (the first days of January 2016) sorts
     after '2016-52'. With ``output`` the panel is written as headered CSV, overwriting.
     """
-    counts = reference_week_counts(read_offense_reports(spark, data_dir)).withColumnRenamed(CATEGORY, "series_id")
+    counts = year_week_counts(read_offense_reports(spark, data_dir)).withColumnRenamed(CATEGORY, "series_id")
     panel = observed_panel(counts, ["series_id"], "year_week")
     if output:
         panel.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False) \
@@ -255,7 +255,7 @@ def build_reference_week_panel(spark: SparkSession, data_dir: str, output: str |
     return panel
 
 
-REFERENCE_WEEK_PANEL_SQL = f"""
+YEAR_WEEK_PANEL_SQL = f"""
 WITH k AS (
   SELECT offense_category_id AS series_id, offense_id,
          strftime({REPORTED_AT_SQL}, '%Y') || '-' || lpad(CAST(weekofyear({REPORTED_AT_SQL}) AS VARCHAR), 2, '0')

@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.functions.time import iso_week_label, monday_of, parse_report_time, reference_week_label
+from panelcast.functions.time import iso_week_label, monday_of, parse_report_time, calendar_year_week_label
 from panelcast.operators.forecasts import report_rows, series_forecast_maps, unpack_level
 from panelcast.operators.panel import count_by_period, dense_arrays, dense_panel, observed_panel
 from panelcast.operators.series import numbers_from_text
@@ -56,8 +56,8 @@ def test_train_split_before_cutoff(events):
     assert {r["start"] for r in packed.collect()} == {D(2015, 12, 28)}
 
 
-def test_reference_labels_observed_spine(events):
-    counts = count_by_period(events.withColumn("year_week", reference_week_label("ts")), ["series_id"],
+def test_year_week_labels_observed_spine(events):
+    counts = count_by_period(events.withColumn("year_week", calendar_year_week_label("ts")), ["series_id"],
                              "year_week", "event_id")
     panel = observed_panel(counts, ["series_id"], "year_week")
     got = {}
@@ -78,13 +78,13 @@ def test_reference_labels_observed_spine(events):
 ])
 def test_week_labels(spark, day, ref, iso, monday):
     r = spark.createDataFrame([(day,)], "d date").select(
-        reference_week_label("d").alias("ref"), iso_week_label("d").alias("iso"), monday_of("d").alias("m")).first()
+        calendar_year_week_label("d").alias("ref"), iso_week_label("d").alias("iso"), monday_of("d").alias("m")).first()
     assert (r["ref"], r["iso"], r["m"]) == (ref, iso, monday)
 
 
-def test_daily_run_gives_reference_array_lengths(spark):
+def test_daily_run_gives_year_week_array_lengths(spark):
     days = spark.sql("SELECT explode(sequence(DATE'2016-01-01', DATE'2021-01-07')) AS d")
-    labels = days.select(reference_week_label("d").alias("l")).distinct()
+    labels = days.select(calendar_year_week_label("d").alias("l")).distinct()
     assert labels.count() == 264
     assert labels.where(F.col("l") < "2020-01").count() == 209
 
