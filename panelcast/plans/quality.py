@@ -94,9 +94,55 @@ def deduplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 DEDUPLICATE_REPORTS_SQL = "SELECT DISTINCT * FROM offense_reports"
 
 
-def current_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of every offense: greatest ``ingested_at``, ties to the greatest row."""
-    return latest_versions(read_offense_reports(spark, data_dir), "offense_id", "ingested_at")
+def current_offenses(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The current version of every offense: greatest ``ingested_at``, ties to the greatest row.
+
+    With ``table`` the feed is merged into that stored offense table (new
+    offense ids inserted, older versions replaced) and the merged table is returned.
+    """
+    reports = read_offense_reports(spark, data_dir)
+    if table:
+        upsert_current(spark, table, reports)
+        return read_current(spark, table)
+    return latest_versions(reports, "offense_id", "ingested_at")
+
+
+def _latest_version(spark: SparkSession, table: str) -> int | None:
+    """The greatest ``version=<n>`` folder under ``table``, from a file-system listing (no data read)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    versions = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version=") and name[8:].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                versions.append(int(name[8:]))
+    return max(versions) if versions else None
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame | None:
+    """The latest snapshot of a stored current-version table (only its folder is scanned)."""
+    v = _latest_version(spark, table)
+    return None if v is None else spark.read.parquet(f"{table}/version={v}")
+
+
+def upsert_current(spark: SparkSession, table: str, batch: DataFrame, key: str = "offense_id",
+                   order_col: str = "ingested_at") -> int:
+    """Merge ``batch`` into the stored table as a new snapshot ``table/version=<n+1>``; returns ``n+1``.
+
+    Snapshots are never rewritten in place: a merge reads the latest complete one
+    (a folder with its commit marker), takes the greatest version of every key
+    over it and the batch, and writes the next, so a failed merge leaves the
+    previous snapshot in use and re-merging a batch changes nothing.
+    """
+    v = _latest_version(spark, table)
+    current = None if v is None else spark.read.parquet(f"{table}/version={v}")
+    nxt = 0 if v is None else v + 1
+    merge_current(current, batch, key, order_col).write.mode("overwrite").parquet(f"{table}/version={nxt}")
+    return nxt
 
 
 CURRENT_OFFENSES_QUERY_SQL = CURRENT_OFFENSES_SQL

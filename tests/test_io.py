@@ -137,3 +137,19 @@ def test_forecast_jsonl_round_trip(spark, tmp_path):
                                [("offense_category_id", T.StringType()), ("precinct_id", T.LongType())])
     r = back.first()
     assert r["start"] == D(2020, 1, 6) and r["quantiles"]["0.5"] == [1.0, 2.0]
+
+
+def test_current_offense_table_upserts(spark, small_dir, tmp_path):
+    from conftest import duck_for
+    from compare import assert_same
+
+    table = str(tmp_path / "offenses")
+    reports = spark.read.parquet(f"{small_dir}/offense_reports.parquet")
+    older = reports.where(F.col("ingested_at") < F.lit("2018-01-01 00:00:00").cast("timestamp_ntz"))
+    assert quality.upsert_current(spark, table, older) == 0
+    assert quality.upsert_current(spark, table, reports) == 1
+    assert quality.upsert_current(spark, table, reports) == 2
+    got = quality.read_current(spark, table)
+    assert_same(got, duck_for(small_dir), quality.CURRENT_OFFENSES_QUERY_SQL)
+    assert_same(quality.current_offenses(spark, small_dir, table=str(tmp_path / "t2")), duck_for(small_dir),
+                quality.CURRENT_OFFENSES_QUERY_SQL)
