@@ -44,9 +44,15 @@ def with_report_time(reports: DataFrame, text_col: str = "reported_date", out: s
 
 
 def kept_reports(reports: DataFrame, series_cols: Sequence[str] = ("offense_category_id",),
-                 text_col: str = "reported_date", out: str = "reported_at") -> DataFrame:
-    """Rows with a valid report time and a non-null value in every series column."""
-    return with_report_time(reports, text_col, out).where(_all_not_null([out, *series_cols]))
+                 text_col: str = "reported_date", out: str = "reported_at", require_time: bool = True) -> DataFrame:
+    """Rows with a valid report time and a non-null value in every series column.
+
+    ``require_time=False`` leaves the time filter to a later ``count_by_period``,
+    whose period is null exactly when the time is; each filter on the parsed
+    time is one more evaluation of the parser per row.
+    """
+    cols = [out, *series_cols] if require_time else list(series_cols)
+    return with_report_time(reports, text_col, out).where(_all_not_null(cols))
 
 
 def count_by_period(events: DataFrame, keys: Sequence[str], period: str, id_col: str,

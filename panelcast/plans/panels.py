@@ -39,7 +39,7 @@ REPORTED_AT_SQL = (
 
 def kept_weekly_counts(reports: DataFrame, keys=(CATEGORY,)) -> DataFrame:
     """Sparse weekly counts per series over kept rows (period = Monday of the report date)."""
-    kept = kept_reports(reports, keys).withColumn("period", monday_of("reported_at"))
+    kept = kept_reports(reports, keys, require_time=False).withColumn("period", monday_of("reported_at"))
     return count_by_period(kept, keys, "period", "offense_id")
 
 
@@ -124,7 +124,7 @@ FROM ser s CROSS JOIN cal c LEFT JOIN counts n
 def offense_type_weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense weekly panel with one series per offense type (rows with a null category count)."""
     reports = read_offense_reports(spark, data_dir)
-    kept = kept_reports(reports, ["offense_type_id"]).withColumn("period", monday_of("reported_at"))
+    kept = kept_reports(reports, ["offense_type_id"], require_time=False).withColumn("period", monday_of("reported_at"))
     counts = count_by_period(kept, ["offense_type_id"], "period", "offense_id").withColumnRenamed(
         "offense_type_id", "series_id")
     return dense_panel(counts, ["series_id"], "period", "week")
@@ -145,7 +145,8 @@ FROM ser s CROSS JOIN cal c LEFT JOIN counts n ON n.series_id = s.series_id AND
 
 def _kept_category_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = read_offense_reports(spark, data_dir)
-    return kept_reports(reports, [CATEGORY]).withColumnRenamed(CATEGORY, "series_id")
+    # Every caller counts by a period derived from the time, which drops rows without one.
+    return kept_reports(reports, [CATEGORY], require_time=False).withColumnRenamed(CATEGORY, "series_id")
 
 
 def daily_offense_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +238,8 @@ FROM ser s CROSS JOIN spine m LEFT JOIN counts n ON n.series_id = s.series_id AN
 
 def year_week_counts(reports: DataFrame, keys=(CATEGORY,)) -> DataFrame:
     """Sparse counts per series and calendar-year/ISO-week label over kept rows."""
-    kept = kept_reports(reports, keys).withColumn("year_week", calendar_year_week_label("reported_at"))
+    kept = kept_reports(reports, keys, require_time=False).withColumn(
+        "year_week", calendar_year_week_label("reported_at"))
     return count_by_period(kept, keys, "year_week", "offense_id")
 
 
