@@ -156,3 +156,25 @@ def test_end_to_end_forecast(spark, small_dir, tmp_path):
     assert joined.count() == len(pdf)
     assert joined.where(out["target"] != actual["target"]).count() == 0
     assert (tmp_path / "run" / "model" / "pipeline").exists()
+
+
+def test_interval_coverage_near_nominal_on_held_out_weeks(spark):
+    # Made-up seasonal negative-binomial series: 30 series x 320 weeks, last 52 held out.
+    rng = np.random.RandomState(5)
+    weeks, horizon, alpha = 320, 52, 0.15
+    rows, held = [], []
+    t = np.arange(weeks)
+    for s in range(30):
+        level = rng.uniform(2, 60)
+        mu = level * np.exp(0.3 * np.sin(2 * np.pi * t / (365.25 / 7)) + 0.1 * np.cos(4 * np.pi * t / (365.25 / 7)))
+        y = rng.poisson(rng.gamma(1 / alpha, alpha * mu)).astype(float)
+        rows.append((f"c{s}", 1, dt.date(2014, 1, 6), y[:-horizon].tolist()))
+        held.append(y[-horizon:])
+    series = spark.createDataFrame(rows, "offense_category_id string, precinct_id bigint, start date, "
+                                         "target array<double>")
+    model = modelling.fit_series(series, ForecastSettings())
+    fc = modelling.forecast_series(model, series).toPandas().sort_values(["offense_category_id", "step"])
+    actual = np.concatenate([held[int(c[1:])] for c in fc.offense_category_id.drop_duplicates()])
+    inside = (actual >= fc.q10.to_numpy()) & (actual <= fc.q90.to_numpy())
+    assert 0.7 <= inside.mean() <= 0.95
+    assert model.alpha == pytest.approx(alpha, abs=0.08)

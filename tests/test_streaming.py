@@ -126,3 +126,27 @@ def test_current_offenses_with_rocksdb_state(spark, small_dir, feed, tmp_path):
     s2.conf.set(key, CLUSTER_SETTINGS[key])
     jobs.run_current_offenses(jobs.report_stream(s2, inbox, None, 2), table, ckpt)
     assert_same(jobs.read_current_offenses(s2, table), duck_for(small_dir), jobs.STREAMING_CURRENT_OFFENSES_SQL)
+
+
+def test_watermark_drops_a_report_that_arrives_too_late(spark, tmp_path):
+    import datetime as dt
+
+    from panelcast.sources.tables import OFFENSE_REPORTS_SCHEMA
+
+    def row(i, reported, ingested):
+        # Made-up report rows; only the fields the count uses are filled.
+        return (1000 + i, 100000 + i, "2399", 0, "theft_other", "petty_theft", None, None, reported, None, None, None,
+                1, 1, "n", 1, 0, 0, ingested)
+
+    early = [row(i, f"2016-01-{4 + i:02d} 10:00:00", dt.datetime(2016, 2, 1)) for i in range(3)]
+    later = [row(10, "2016-03-07 10:00:00", dt.datetime(2016, 3, 8))]
+    too_late = [row(20, "2016-01-05 11:00:00", dt.datetime(2016, 3, 9))]
+    inbox = str(tmp_path / "inbox")
+    table, ckpt = str(tmp_path / "w"), str(tmp_path / "ckpt")
+    # One file arrives at a time and the stream is restarted after each.
+    for batch in [early, later, too_late, later]:
+        spark.createDataFrame(batch, OFFENSE_REPORTS_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        jobs.run(jobs.windowed_counts_query(jobs.report_stream(spark, inbox, None, 1), "14 days"), ckpt,
+                 jobs.append_sink(table), "append")
+    got = {r["period"]: r["target"] for r in spark.read.parquet(table).collect()}
+    assert got[dt.date(2016, 1, 4)] == 3
