@@ -68,11 +68,6 @@ def count_by_period(events: DataFrame, keys: Sequence[str], period: str, id_col:
             .agg(F.count(id_col).alias(target)))
 
 
-def period_bounds(counts: DataFrame, period: str) -> DataFrame:
-    """One row: the earliest and latest period (``_lo``, ``_hi``)."""
-    return counts.agg(F.min(period).alias("_lo"), F.max(period).alias("_hi"))
-
-
 def series_count_maps(counts: DataFrame, keys: Sequence[str], period: str, target: str = "target") -> DataFrame:
     """One row per series with a map period -> count (at most one entry per period)."""
     return counts.groupBy(*keys).agg(

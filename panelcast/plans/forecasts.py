@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.time import add_weeks, calendar_year_week_label
-from panelcast.operators.forecasts import (BAND_NAMES, FORECAST_ORIGIN, MODEL, forecast_lines, level_map, path,
+from panelcast.operators.forecasts import (BAND_NAMES, MODEL, forecast_lines, level_map, path,
                                            points_with_actuals, report_rows, series_forecast_maps, unpack_bands,
                                            unpack_level)
 from panelcast.operators.panel import dense_arrays, observed_panel
