@@ -27,9 +27,13 @@ REPORTS_FILE = "offense_reports*.parquet"
 EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
-def report_stream(spark: SparkSession, folder: str, file_glob: str | None = REPORTS_FILE,
+def report_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The report feed as a stream of the Parquet files in ``folder`` (optionally only names matching ``file_glob``)."""
+    """The report feed as a stream of the Parquet files in ``folder`` (optionally only names matching ``file_glob``).
+
+    A feed folder of part files needs no glob; a data folder holding several
+    tables uses ``REPORTS_FILE`` to pick the report table.
+    """
     r = spark.readStream.schema(OFFENSE_REPORTS_SCHEMA)
     if file_glob:
         r = r.option("pathGlobFilter", file_glob)
@@ -77,7 +81,7 @@ def read_weekly_counts(spark: SparkSession, table: str) -> DataFrame | None:
 def streaming_weekly_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Stream the feed into weekly counts per category and return the counts once all of it has arrived."""
     work = work or work_dir(spark, "streaming_weekly_counts")
-    run_weekly_counts(report_stream(spark, data_dir), f"{work}/counts", f"{work}/checkpoint")
+    run_weekly_counts(report_stream(spark, data_dir, REPORTS_FILE), f"{work}/counts", f"{work}/checkpoint")
     return read_weekly_counts(spark, f"{work}/counts")
 
 
@@ -114,7 +118,7 @@ def streaming_weekly_counts_watermarked(spark: SparkSession, data_dir: str, dela
                                         work: str | None = None) -> DataFrame:
     """Finalised weekly windows per category from the streamed feed (late reports past the watermark dropped)."""
     work = work or work_dir(spark, "streaming_weekly_counts_watermarked")
-    run(windowed_counts_query(report_stream(spark, data_dir), delay), f"{work}/checkpoint",
+    run(windowed_counts_query(report_stream(spark, data_dir, REPORTS_FILE), delay), f"{work}/checkpoint",
         append_sink(f"{work}/windows"), "append")
     out = read_appended(spark, f"{work}/windows", COUNT_COLUMNS)
     if out is None:
@@ -146,7 +150,7 @@ def run_ingest(stream: DataFrame, codes: DataFrame, clean: str, quarantine: str,
 def streaming_report_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Stream the feed into a clean table and a quarantine; return the clean table once all has arrived."""
     work = work or work_dir(spark, "streaming_report_ingest")
-    run_ingest(report_stream(spark, data_dir), read_offense_codes(spark, data_dir), f"{work}/clean",
+    run_ingest(report_stream(spark, data_dir, REPORTS_FILE), read_offense_codes(spark, data_dir), f"{work}/clean",
                f"{work}/quarantine", f"{work}/checkpoint")
     out = read_appended(spark, f"{work}/clean", CLEAN_COLUMNS)
     if out is None:
@@ -182,7 +186,7 @@ def read_current_offenses(spark: SparkSession, table: str) -> DataFrame | None:
 def streaming_current_offenses(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Stream corrections into the current offense table and return it once all of the feed has arrived."""
     work = work or work_dir(spark, "streaming_current_offenses")
-    run_current_offenses(report_stream(spark, data_dir), f"{work}/offenses", f"{work}/checkpoint")
+    run_current_offenses(report_stream(spark, data_dir, REPORTS_FILE), f"{work}/offenses", f"{work}/checkpoint")
     return read_current_offenses(spark, f"{work}/offenses")
 
 
