@@ -84,8 +84,7 @@ FROM ser s CROSS JOIN cal c LEFT JOIN counts n ON n.series_id = s.series_id AND
 
 def precinct_panel_from_reports(reports: DataFrame) -> DataFrame:
     """Dense weekly panel per (category, precinct)."""
-    counts = kept_weekly_counts(reports, (CATEGORY, PRECINCT))
-    return dense_panel(counts, [CATEGORY, PRECINCT], "period", "week")
+    return keyed_weekly_panel(reports, [CATEGORY, PRECINCT])
 
 
 def precinct_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,3 +369,24 @@ CANONICAL_WEEKLY_PANEL_SQL = WEEKLY_PANEL_SQL.replace(
     "FROM (SELECT * REPLACE (coalesce((SELECT max(c.offense_category_id) FROM offense_codes c "
     "WHERE c.offense_category_id = replace(lower(trim(r.offense_category_id)), '-', '_')), "
     "r.offense_category_id) AS offense_category_id) FROM offense_reports r)\n")
+
+
+def district_weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense weekly panel per (category, district): a coarser spatial grain than precincts for sparse categories.
+
+    Kept rows as for the weekly panel, also dropping rows without a district;
+    every (category, district) pair with a kept row by every Monday from the
+    earliest to the latest week of those rows.
+    """
+    keys = [CATEGORY, "district_id"]
+    return keyed_weekly_panel(read_offense_reports(spark, data_dir), keys)
+
+
+def keyed_weekly_panel(reports: DataFrame, keys) -> DataFrame:
+    """Dense weekly panel over kept rows for any list of series key columns."""
+    return dense_panel(kept_weekly_counts(reports, tuple(keys)), list(keys), "period", "week")
+
+
+DISTRICT_WEEKLY_PANEL_SQL = PRECINCT_PANEL_SQL.replace("precinct_id", "district_id").replace(
+    "WHERE {t} IS NOT NULL AND offense_category_id IS NOT NULL".format(t=REPORTED_AT_SQL),
+    "WHERE {t} IS NOT NULL AND offense_category_id IS NOT NULL AND district_id IS NOT NULL".format(t=REPORTED_AT_SQL))
