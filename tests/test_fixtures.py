@@ -17,6 +17,7 @@ from panelcast.plans.channels import pack_channels
 D = dt.date
 T = dt.datetime
 
+# Made-up events for the hand-worked cases.
 EVENTS = [
     (1, T(2016, 1, 1, 10, 0, 0), "a"),     # ISO week belongs to the previous year
     (2, T(2016, 1, 4, 0, 0, 0), "a"),      # first instant of a week

@@ -16,6 +16,7 @@ D = dt.date
 
 
 def test_panel_csv_round_trip_both_number_forms(spark, tmp_path):
+    # Made-up panel rows; the spaces around the series text are deliberate.
     rows = [(" vandalism", D(2016, 1, 4), "26"), ("fraud ", D(2016, 1, 11), "26.0"), ("arson", D(2016, 1, 18), "0")]
     df = spark.createDataFrame(rows, "series_id string, period date, target string")
     write_panel_csv(df, str(tmp_path / "p"))
@@ -64,6 +65,7 @@ def test_channels_json_round_trip_with_quoted_numbers(spark, small_dir, tmp_path
 
 def test_write_channels_overwrites(spark, tmp_path):
     out = str(tmp_path / "ch")
+    # Made-up packed series.
     df = spark.createDataFrame([("train", "a", D(2016, 1, 4), [1.0])], "channel string, series_id string, start date, target array<double>")
     write_channels(df, out)
     write_channels(df.withColumn("target", F.array(F.lit(2.0))), out)
