@@ -70,19 +70,20 @@ def poisson_seasonal_fit(spark: SparkSession, data_dir: str, cutoff: dt.date = C
     return terms.unionByName(alpha)
 
 
-def _train_examples(series: DataFrame, s: ForecastSettings) -> DataFrame:
-    return examples(windows_from(series, s.context, s.horizon, s.stride), s, SERIES_KEYS)
-
-
-def fit_series(series: DataFrame, s: ForecastSettings) -> GlobalCountModel:
-    """Fit the global forecaster on packed series (``keys, start, target``)."""
-    ex = _train_examples(series, s).persist()
+def fit_windows(windows: DataFrame, s: ForecastSettings) -> GlobalCountModel:
+    """Fit the global forecaster on training windows; the examples are cached for the IRLS passes."""
+    ex = examples(windows, s, SERIES_KEYS).persist()
     try:
         return fit(ex, s)
     finally:
         ex.unpersist()
 
 
+def fit_series(series: DataFrame, s: ForecastSettings) -> GlobalCountModel:
+    """Fit the global forecaster on packed series (``keys, start, target``)."""
+    return fit_windows(windows_from(series, s.context, s.horizon, s.stride), s)
+
+
 def coefficient_table(spark: SparkSession, model: GlobalCountModel) -> DataFrame:
     glm = model.pipeline.stages[-1]
     rows = [("intercept", float(glm.intercept))]
@@ -178,9 +179,12 @@ def run_trials(spark: SparkSession, fit_on: DataFrame, score_on: DataFrame, tria
     done = _finished(spark, trials_path)
     fit_on = fit_on.persist()
     score_on = score_on.persist()
+    # Trials that share the window shape share one cached set of training windows.
+    shapes = {(s.context, s.horizon, s.stride) for s in trials}
+    windows = {k: windows_from(fit_on, *k).persist() for k in shapes}
 
     def one(trial_id: int, s: ForecastSettings) -> None:
-        model = fit_series(fit_on, s)
+        model = fit_windows(windows[(s.context, s.horizon, s.stride)], s)
         model.save(spark, f"{work}/models/trial_{trial_id}")
         score = holdout_score(forecast_series(model, fit_on), fit_on, score_on)
         params = F.create_map(*[x for k, v in s.params().items() for x in (F.lit(k), F.lit(v))])
@@ -194,6 +198,8 @@ def run_trials(spark: SparkSession, fit_on: DataFrame, score_on: DataFrame, tria
             for f in [pool.submit(one, i, s) for i, s in todo]:
                 f.result()
     finally:
+        for w in windows.values():
+            w.unpersist()
         fit_on.unpersist()
         score_on.unpersist()
     got = spark.read.parquet(trials_path)
