@@ -217,7 +217,8 @@ def tune_forecaster(spark: SparkSession, data_dir: str, n_trials: int = 8, paral
 
     One row per trial: ``trial_id``, ``params`` (setting name to text value) and
     ``rmse``. Without ``work`` the search keeps its state in a folder under the
-    shared checkpoint storage named after the data and seed, so a rerun resumes.
+    shared checkpoint storage named after the library version, the data and the
+    drawn settings, so a rerun of the same search resumes.
     """
     settings = draw_trials(n_trials, seed)
     work = work or _search_folder(spark, "tune_forecaster", __version__, data_dir,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.time import monday_of, parse_report_time
-from panelcast.operators.quality import with_reasons
+from panelcast.operators.quality import latest_versions, with_reasons
 from panelcast.plans.panels import CURRENT_OFFENSES_SQL, REPORTED_AT_SQL
 from panelcast.session import work_dir
 from panelcast.sources.tables import OFFENSE_REPORTS_SCHEMA, read_offense_codes
@@ -167,12 +167,12 @@ CURRENT_COLUMNS = ["offense_id", "incident_id", "offense_type_id", "offense_cate
 
 
 def current_versions_query(stream: DataFrame) -> DataFrame:
-    """Greatest version per offense (latest ``ingested_at``, ties to the greatest row); emits changed offenses."""
-    cols = OFFENSE_REPORTS_SCHEMA.fieldNames()
-    best = F.max(F.struct(F.col("ingested_at").alias("_order"), *[F.col(c) for c in cols])).alias("_best")
-    return (stream.where(F.col("offense_id").isNotNull())
-            .groupBy(F.col("offense_id").alias("_key")).agg(best)
-            .select(*[F.col(f"_best.{c}").alias(c) for c in cols]))
+    """Greatest version per offense (latest ``ingested_at``, ties to the greatest row); emits changed offenses.
+
+    The same aggregate as the batch job; in a stream its state holds the
+    current row of every offense seen so far.
+    """
+    return latest_versions(stream, "offense_id", "ingested_at", OFFENSE_REPORTS_SCHEMA.fieldNames())
 
 
 def run_current_offenses(stream: DataFrame, table: str, checkpoint: str) -> None:
