@@ -329,3 +329,31 @@ def best_model_path(spark: SparkSession, work: str) -> str:
 def load_best_model(spark: SparkSession, work: str) -> GlobalCountModel:
     """Load the chosen trial's model for batch forecasting, instead of naming a trial by hand."""
     return GlobalCountModel.load(spark, best_model_path(spark, work))
+
+
+OWN_MODEL = "panelcast-glm"
+
+
+def model_comparison(spark: SparkSession, data_dir: str, settings: ForecastSettings | None = None) -> DataFrame:
+    """Pooled holdout RMSE and MAE of every recorded model's median next to this library's forecaster.
+
+    The recorded models' rows are the pooled rows of ``holdout_rmse``. The
+    library's forecaster is fitted on the train channel, forecasts the 52 weeks
+    after each train array, and its median is matched to the precinct panel by
+    week in the same way: one row per model with ``points, rmse, mae``.
+    """
+    from panelcast.operators.forecasts import actual_at
+    from panelcast.plans.forecasts import holdout_rmse, precinct_arrays
+
+    recorded = holdout_rmse(spark, data_dir).where(F.col("offense_category_id").isNull()).select(
+        "model_name", "points", "rmse", "mae")
+    train = channel(spark, data_dir, "train")
+    fc = forecast_series(fit_series(train, settings or ForecastSettings()), train)
+    actual = precinct_arrays(spark, data_dir).select(*SERIES_KEYS, "start", "values")
+    pts = fc.join(actual, SERIES_KEYS).withColumn("target", actual_at(F.col("period"))).where(
+        F.col("target").isNotNull())
+    err = F.col("q50") - F.col("target")
+    own = pts.agg(F.count(F.lit(1)).alias("points"), F.sqrt(F.avg(err * err)).alias("rmse"),
+                  F.avg(F.abs(err)).alias("mae")).where(F.col("points") > 0).select(
+        F.lit(OWN_MODEL).alias("model_name"), "points", "rmse", "mae")
+    return recorded.unionByName(own)

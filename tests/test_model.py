@@ -178,3 +178,15 @@ def test_interval_coverage_near_nominal_on_held_out_weeks(spark):
     inside = (actual >= fc.q10.to_numpy()) & (actual <= fc.q90.to_numpy())
     assert 0.7 <= inside.mean() <= 0.95
     assert model.alpha == pytest.approx(alpha, abs=0.08)
+
+
+def test_model_comparison_lists_recorded_models_and_ours(spark, small_dir):
+    from panelcast.plans.forecasts import holdout_rmse
+
+    got = {r["model_name"]: r for r in modelling.model_comparison(spark, small_dir).collect()}
+    pooled = {r["model_name"]: r for r in holdout_rmse(spark, small_dir).where("offense_category_id is null").collect()}
+    assert set(got) == set(pooled) | {modelling.OWN_MODEL}
+    for name, r in pooled.items():
+        assert got[name]["points"] == r["points"] and got[name]["rmse"] == pytest.approx(r["rmse"])
+    own = got[modelling.OWN_MODEL]
+    assert own["points"] > 0 and own["rmse"] >= 0 and own["mae"] <= own["rmse"] + 1e-9
