@@ -52,14 +52,16 @@ def normal_category(c) -> F.Column:
 REASONS = ("bad_reported_date", "null_category", "null_offense_id", "unknown_category", "unknown_code")
 
 
-def with_reasons(reports: DataFrame, codes: DataFrame, max_dimension_rows: int = 1_000_000) -> DataFrame:
+def with_reasons(reports: DataFrame, codes: DataFrame, max_dimension_rows: int = 1_000_000,
+                 time_col: str | None = None) -> DataFrame:
     """Add ``reasons``: the sorted distinct checks a report row fails (empty when clean).
 
     Checks: ``null_offense_id``; ``bad_reported_date`` (no valid time in the two
     accepted forms); ``null_category``; ``unknown_category`` (not exactly a
     category of the code table); ``unknown_code`` (the code and extension pair is
     not in the code table). The code table is a dimension and is broadcast only
-    after its row count is checked.
+    after its row count is checked. ``time_col`` names an already parsed report
+    time, so the text is not parsed a second time.
     """
     categories = codes.select(F.col("offense_category_id").alias("_cat")).distinct().withColumn("_cat_ok", F.lit(True))
     pairs = (codes.select(F.col("offense_code").alias("_code"), F.col("offense_code_extension").alias("_ext"))
@@ -72,7 +74,8 @@ def with_reasons(reports: DataFrame, codes: DataFrame, max_dimension_rows: int =
                     & (reports["offense_code_extension"] == pairs["_ext"]), "left"))
     checks = [
         F.when(F.col("offense_id").isNull(), F.lit("null_offense_id")),
-        F.when(parse_report_time("reported_date").isNull(), F.lit("bad_reported_date")),
+        F.when((F.col(time_col) if time_col else parse_report_time("reported_date")).isNull(),
+               F.lit("bad_reported_date")),
         F.when(F.col("offense_category_id").isNull(), F.lit("null_category")),
         F.when(F.col("offense_category_id").isNotNull() & F.col("_cat_ok").isNull(), F.lit("unknown_category")),
         F.when(F.col("_code_ok").isNull(), F.lit("unknown_code")),

@@ -134,7 +134,8 @@ CLEAN_COLUMNS = ["incident_id", "offense_id", "offense_type_id", "offense_catego
 
 def ingest_sink(codes: DataFrame, clean: str, quarantine: str) -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        v = with_reasons(batch, codes).withColumn("reported_at", parse_report_time("reported_date")).persist()
+        typed = batch.withColumn("reported_at", parse_report_time("reported_date"))
+        v = with_reasons(typed, codes, time_col="reported_at").persist()
         try:
             write_batch(v.where(F.size("reasons") == 0).select(*CLEAN_COLUMNS), clean, batch_id)
             write_batch(v.where(F.size("reasons") > 0).drop("reported_at"), quarantine, batch_id)
