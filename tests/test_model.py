@@ -190,3 +190,27 @@ def test_model_comparison_lists_recorded_models_and_ours(spark, small_dir):
         assert got[name]["points"] == r["points"] and got[name]["rmse"] == pytest.approx(r["rmse"])
     own = got[modelling.OWN_MODEL]
     assert own["points"] > 0 and own["rmse"] >= 0 and own["mae"] <= own["rmse"] + 1e-9
+
+
+def test_data_after_the_cutoff_does_not_change_the_forecast(spark, small_dir):
+    from panelcast.operators.panel import dense_arrays
+    from panelcast.plans.channels import SERIES_KEYS, pack_channels
+    from panelcast.plans.panels import CUTOFF, kept_weekly_counts
+    from panelcast.sources.tables import read_offense_reports
+
+    counts = kept_weekly_counts(read_offense_reports(spark, small_dir), SERIES_KEYS)
+    # The same counts with every week from the cutoff on tripled and one made-up extra week.
+    later = F.col("period") >= F.lit(CUTOFF)
+    changed = counts.withColumn("target", F.when(later, F.col("target") * 3).otherwise(F.col("target")))
+    extra = counts.where(later).limit(1).withColumn("period", F.date_add("period", 7 * 60))
+    changed = changed.unionByName(extra)
+
+    def train_of(c):
+        packed = pack_channels(dense_arrays(c, SERIES_KEYS, "period", "week"), SERIES_KEYS, CUTOFF)
+        return packed.where(F.col("channel") == "train").drop("channel")
+
+    a, b = train_of(counts), train_of(changed)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    fa = modelling.forecast_series(modelling.fit_series(a, ForecastSettings()), a)
+    fb = modelling.forecast_series(modelling.fit_series(b, ForecastSettings()), b)
+    assert fa.exceptAll(fb).count() == 0 and fb.exceptAll(fa).count() == 0
