@@ -150,3 +150,22 @@ def test_watermark_drops_a_report_that_arrives_too_late(spark, tmp_path):
                  jobs.append_sink(table), "append")
     got = {r["period"]: r["target"] for r in spark.read.parquet(table).collect()}
     assert got[dt.date(2016, 1, 4)] == 3
+
+
+def test_compacted_keyed_table_reads_the_same(spark, small_dir, feed, tmp_path):
+    from panelcast.streaming import sinks
+
+    base, parts = feed
+    inbox, table, ckpt = str(tmp_path / "inbox"), str(tmp_path / "cur"), str(tmp_path / "ckpt")
+    feed_into(spark, parts[:2], inbox)
+    jobs.run_current_offenses(jobs.report_stream(spark, inbox, None, 1), table, ckpt)
+    assert sinks.compact(spark, table, ["offense_id"], jobs.CURRENT_COLUMNS) is not None
+    feed_into(spark, parts[2:], inbox)
+    jobs.run_current_offenses(jobs.report_stream(spark, inbox, None, 1), table, ckpt)
+    assert_same(jobs.read_current_offenses(spark, table), duck_for(small_dir), jobs.STREAMING_CURRENT_OFFENSES_SQL)
+    sinks.compact(spark, table, ["offense_id"], jobs.CURRENT_COLUMNS)
+    assert_same(jobs.read_current_offenses(spark, table), duck_for(small_dir), jobs.STREAMING_CURRENT_OFFENSES_SQL)
+    counts_table, counts_ckpt = str(tmp_path / "counts"), str(tmp_path / "cckpt")
+    jobs.run_weekly_counts(jobs.report_stream(spark, inbox, None, 2), counts_table, counts_ckpt)
+    sinks.compact(spark, counts_table, ["series_id", "period"], jobs.COUNT_COLUMNS)
+    assert_same(jobs.read_weekly_counts(spark, counts_table), duck_for(small_dir), jobs.STREAMING_WEEKLY_COUNTS_SQL)
