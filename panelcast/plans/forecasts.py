@@ -399,3 +399,31 @@ SELECT offense_category_id, precinct_id, count(*) AS points, sqrt(avg((predicted
 FROM ({SEASONAL_NAIVE_REPORT_SQL}) WHERE predicted IS NOT NULL
 GROUP BY GROUPING SETS ((offense_category_id, precinct_id), ())
 """
+
+
+def quantile_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and level, the share of actual weeks below the forecast quantile (0.1, 0.5 and 0.9).
+
+    A calibrated forecaster has ``share_below`` near the level; ``share_at_or_below``
+    shows how much of the gap is ties, which are common for small counts.
+    """
+    pts = scored_points(spark, data_dir)
+    per_level = pts.select(MODEL, "target", F.explode(F.array(*[
+        F.struct(F.lit(lv).alias("level"), F.col(BAND_NAMES[lv]).alias("q")) for lv in QUANTILE_LEVELS
+    ])).alias("l")).select(MODEL, "target", "l.*").where(F.col("q").isNotNull())
+    agg = per_level.groupBy(MODEL, "level").agg(
+        F.count(F.lit(1)).alias("points"), F.count(F.when(F.col("target") < F.col("q"), 1)).alias("_below"),
+        F.count(F.when(F.col("target") <= F.col("q"), 1)).alias("_at_or_below"))
+    return agg.select(MODEL, "level", "points", (F.col("_below") / F.col("points")).alias("share_below"),
+                      (F.col("_at_or_below") / F.col("points")).alias("share_at_or_below"))
+
+
+QUANTILE_CALIBRATION_SQL = f"""
+WITH p AS ({POINTS_SQL}),
+l AS (SELECT model_name, '0.1' AS level, q10 AS q, target FROM p
+      UNION ALL SELECT model_name, '0.5', q50, target FROM p
+      UNION ALL SELECT model_name, '0.9', q90, target FROM p)
+SELECT model_name, level, count(*) AS points, count(*) FILTER (WHERE target < q) / count(*) AS share_below,
+       count(*) FILTER (WHERE target <= q) / count(*) AS share_at_or_below
+FROM l WHERE q IS NOT NULL GROUP BY model_name, level
+"""
