@@ -7,8 +7,9 @@ whole horizon with no step-by-step loop and no sampling.
 - Scale: ``nu = 1 + mean(context)`` per example; ``log nu`` is the offset, so
   series of very different size share one set of coefficients.
 - Features: Fourier terms of the target week, the recent level (mean of the
-  last ``recent_weeks`` values) and the same week one season earlier, both
-  relative to ``nu`` on a log scale, and the step as a fraction of the horizon.
+  last ``recent_weeks`` values), the same week one season earlier and,
+  optionally, the level of the last season, each relative to ``nu`` on a log
+  scale, and the step as a fraction of the horizon.
 - Fit: Poisson GLM with log link (IRLS, distributed by MLlib), optional L2.
 - Dispersion: ``alpha = max(0, sum((y - mu)^2 - mu) / sum(mu^2))`` over the
   training examples, so that the variance is ``mu + alpha mu^2``
@@ -48,6 +49,7 @@ class ForecastSettings:
     recent_weeks: int = 4
     use_recent: bool = True
     use_last_season: bool = True
+    use_year_level: bool = False
     reg_param: float = 0.0
     max_iter: int = 50
     season_lag: int = 52
@@ -67,6 +69,8 @@ def feature_names(s: ForecastSettings) -> list[str]:
         names.append("recent")
     if s.use_last_season:
         names.append("last_season")
+    if s.use_year_level:
+        names.append("year_level")
     names.append("step_frac")
     return names
 
@@ -86,8 +90,9 @@ def examples(windows: DataFrame, s: ForecastSettings, keys: Sequence[str]) -> Da
     ctx = F.col("context_values")
     nu = F.lit(1.0) + F.coalesce(_mean_non_null(ctx), F.lit(0.0))
     recent = _mean_non_null(F.slice(ctx, -s.recent_weeks, s.recent_weeks))
+    year = _mean_non_null(F.slice(ctx, -s.season_lag, s.season_lag))
     has_horizon = "horizon_values" in windows.columns
-    cols = [*keys, "origin_period", "context_values", nu.alias("nu"), recent.alias("_recent")]
+    cols = [*keys, "origin_period", "context_values", nu.alias("nu"), recent.alias("_recent"), year.alias("_year")]
     if has_horizon:
         cols.append("horizon_values")
     base = windows.select(*cols)
@@ -106,6 +111,9 @@ def examples(windows: DataFrame, s: ForecastSettings, keys: Sequence[str]) -> Da
         back = F.lit(s.season_lag) - F.col("step") + 1
         prior = F.when((back >= 1) & (back <= F.size(ctx)), F.try_element_at(ctx, -back))
         feats["last_season"] = F.log((F.lit(1.0) + F.coalesce(prior, F.col("nu") - 1)) / F.col("nu"))
+    if s.use_year_level:
+        # The level of the last season against the whole context: a trend signal.
+        feats["year_level"] = F.log((F.lit(1.0) + F.coalesce(F.col("_year"), F.col("nu") - 1)) / F.col("nu"))
     feats["step_frac"] = F.col("step") / F.lit(float(s.horizon))
     out = [*keys, "origin_period", F.col("step").cast("int").alias("step"), target_week.alias("period"),
            F.log("nu").alias("offset")]

@@ -132,7 +132,7 @@ SEARCH_SPACE = {
     "reg_param": ("log-uniform", 1e-6, 1e-1),
     "fourier_terms": ("integer", 1, 4),
     "recent_weeks": ("integer", 2, 13),
-    "features": ("categorical", ["season+recent", "season", "recent"]),
+    "features": ("categorical", ["season+recent", "season", "recent", "season+recent+year"]),
 }
 # Settings every trial shares.
 STATIC_SETTINGS = {"horizon": 52, "context": 155, "stride": 1, "max_iter": 50}
@@ -150,7 +150,8 @@ def draw_trials(n_trials: int, seed: int) -> list[ForecastSettings]:
         feats = SEARCH_SPACE["features"][1][int(rng.randint(0, len(SEARCH_SPACE["features"][1])))]
         out.append(ForecastSettings(
             reg_param=round(reg, 8), fourier_terms=fourier, recent_weeks=recent,
-            use_recent="recent" in feats, use_last_season="season" in feats, **STATIC_SETTINGS))
+            use_recent="recent" in feats, use_last_season="season" in feats, use_year_level="year" in feats,
+            **STATIC_SETTINGS))
     return out
 
 
