@@ -155,3 +155,21 @@ def test_current_offense_table_upserts(spark, small_dir, tmp_path):
     assert_same(got, duck_for(small_dir), quality.CURRENT_OFFENSES_QUERY_SQL)
     assert_same(quality.current_offenses(spark, small_dir, table=str(tmp_path / "t2")), duck_for(small_dir),
                 quality.CURRENT_OFFENSES_QUERY_SQL)
+
+
+def test_build_panel_reproduces_the_named_panels(spark, small_dir):
+    from panelcast.operators.panel import build_panel, with_report_time
+    from panelcast.sources.tables import read_offense_reports
+
+    events = with_report_time(read_offense_reports(spark, small_dir))
+    cases = [("week", panels.weekly_panel, "period"), ("month", panels.monthly_offense_panel, "period"),
+             ("day", panels.daily_dense_panel, "day")]
+    for granularity, job, col in cases:
+        got = build_panel(events, ["offense_category_id"], "reported_at", "offense_id", granularity=granularity)
+        got = got.select(F.col("offense_category_id").alias("series_id"), F.col("period").alias(col), "target")
+        want = job(spark, small_dir)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, granularity
+    yearly = build_panel(events, ["offense_category_id"], "reported_at", "offense_id", granularity="year").select(
+        F.col("offense_category_id").alias("series_id"), F.year("period").alias("year"), "target")
+    want = panels.yearly_offense_counts(spark, small_dir)
+    assert yearly.exceptAll(want).count() == 0 and want.exceptAll(yearly).count() == 0
