@@ -139,6 +139,10 @@ def test_tuning_is_seeded_and_resumes(spark, small_dir, tmp_path):
     assert [tuple(r) for r in first] == [tuple(r) for r in again]
     assert len(first) == 2 and all(r["rmse"] >= 0 for r in first)
     assert (tmp_path / "search" / "models" / "trial_1" / "pipeline").exists()
+    best = min(first, key=lambda r: (r["rmse"], r["trial_id"]))["trial_id"]
+    path = modelling.best_model_path(spark, work)
+    assert path.endswith(f"trial_{best}")
+    assert modelling.batch_forecast(spark, small_dir, model_path=path).count() == channel(spark, small_dir, "test").count() * 52
 
 
 def test_end_to_end_forecast(spark, small_dir, tmp_path):
