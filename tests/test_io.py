@@ -173,3 +173,19 @@ def test_build_panel_reproduces_the_named_panels(spark, small_dir):
         F.col("offense_category_id").alias("series_id"), F.year("period").alias("year"), "target")
     want = panels.yearly_offense_counts(spark, small_dir)
     assert yearly.exceptAll(want).count() == 0 and want.exceptAll(yearly).count() == 0
+
+
+def test_reports_written_as_headered_csv(spark, small_dir, tmp_path):
+    from panelcast.plans import forecasts
+
+    out = str(tmp_path / "report")
+    report = forecasts.forecast_report(spark, small_dir, output=out)
+    back = spark.read.option("header", True).csv(out)
+    assert back.columns == report.columns and back.count() == report.count()
+    out2 = str(tmp_path / "yw")
+    panel = panels.build_reference_week_panel(spark, small_dir, output=out2)
+    back2 = spark.read.option("header", True).csv(out2)
+    assert back2.columns == panel.columns and back2.count() == panel.count()
+    # Overwriting replaces the earlier files.
+    forecasts.forecast_report(spark, small_dir, output=out)
+    assert spark.read.option("header", True).csv(out).count() == report.count()
