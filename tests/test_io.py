@@ -189,3 +189,10 @@ def test_reports_written_as_headered_csv(spark, small_dir, tmp_path):
     # Overwriting replaces the earlier files.
     forecasts.forecast_report(spark, small_dir, output=out)
     assert spark.read.option("header", True).csv(out).count() == report.count()
+
+
+def test_precinct_panel_written_as_a_table(spark, small_dir, tmp_path):
+    out = str(tmp_path / "precinct")
+    written = panels.precinct_category_panel(spark, small_dir, output=out)
+    fresh = panels.precinct_panel(spark, small_dir)
+    assert written.exceptAll(fresh).count() == 0 and fresh.exceptAll(written).count() == 0
