@@ -146,22 +146,23 @@ def search(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
         return pd.Series(list(order[:, :probes].astype("int32")))
 
     placed = rows.withColumn("list", nearest_list("embedding"))
-    asked = rows.where(queries).select("vec_id", "embedding", F.explode(probed_lists("embedding")).alias("list"))
+    asked = rows.where(queries).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), F.explode(probed_lists("embedding")).alias("list"))
     # At most as many rows as there are lists.
     blocks = placed.groupBy("list").agg(F.ceil(F.count("*") / VECTORS_AT_ONCE).cast("int").alias("v_blocks")).join(
         asked.groupBy("list").agg(F.ceil(F.count("*") / QUERIES_AT_ONCE).cast("int").alias("q_blocks")), "list")
     blocks = F.broadcast(blocks)
-    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
+    block = lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = asked.join(blocks, "list").withColumn("q", block("q_blocks")).withColumn("v", every("v_blocks"))
-    right = placed.join(blocks, "list").withColumn("v", block("v_blocks")).withColumn("q", every("q_blocks"))
-    cell, columns = ["list", "q", "v"], ["list", "q", "v", "vec_id", "embedding"]
+    left = asked.join(blocks, "list").withColumn("q", block("query_id", "q_blocks")).withColumn("v", every("v_blocks"))
+    right = placed.join(blocks, "list").withColumn("v", block("vec_id", "v_blocks")).withColumn("q", every("q_blocks"))
+    cell = ["list", "q", "v"]
+    left, right = left.select(*cell, "query_id", "query"), right.select(*cell, "vec_id", "embedding")
 
     def compare(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if not len(asking) or not len(held):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        q, x = (np.stack(d.embedding.to_numpy()) for d in (asking, held))
-        q_id, x_id = asking.vec_id.to_numpy(), held.vec_id.to_numpy()
+        q, x = np.stack(asking["query"].to_numpy()), np.stack(held.embedding.to_numpy())
+        q_id, x_id = asking.query_id.to_numpy(), held.vec_id.to_numpy()
         # Of equal vectors only the k + 1 smallest ids can be among the nearest.
         order = np.lexsort((x_id, np.unique(x, axis=0, return_inverse=True)[1].ravel()))
         same = np.r_[False, (x[order[1:]] == x[order[:-1]]).all(1)]
@@ -180,7 +181,7 @@ def search(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
         keep = place - np.maximum.accumulate(np.where(np.r_[True, i[1:] != i[:-1]][:len(i)], place, 0)) < k
         return pd.DataFrame({"query_id": q_id[i[keep]], "vec_id": x_id[j[keep]], "score": score[keep]})
 
-    found = left.select(columns).groupBy(*cell).cogroup(right.select(columns).groupBy(*cell)).applyInPandas(
+    found = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInPandas(
         compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
