@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import functools
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,9 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.hashing import ODD, PUNCTUATION, hash_words, mix
 from panelcast.llm.tables import DOCUMENT_COLUMNS, read_text_table
 
-WORD = re.compile(r"\w+")
 SEED_WORDS = 3
 # Shorter items say too little to be told from chance and are never reported.
 MIN_ITEM_WORDS = 8
@@ -29,49 +28,56 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 COPY_AT = 0.6
 # Benchmark items are sent to the executors in blocks of about this many.
 ITEMS_AT_ONCE = 20_000
+CHARS_AT_ONCE = 2_000_000
 
 
 @dataclass
 class Items:
-    """A block of benchmark items: vocabulary, word numbers of each item, and its runs of words."""
+    """A block of benchmark items: word hashes of each, and where its runs of words stand."""
 
     ids: list[int]
     words: list[np.ndarray]
-    vocabulary: dict[str, int]
     grams: np.ndarray
     places: list[list[tuple[int, int]]]
 
     @staticmethod
     def build(rows: list[tuple[int, str]]) -> Items:
-        vocabulary: dict[str, int] = {}
         ids, words, found = [], [], {}
         for item, text in rows:
-            numbers = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in WORD.findall(text.lower())]
-            if len(numbers) < MIN_ITEM_WORDS:
+            hashes, _ = hash_words([text.lower().encode()], PUNCTUATION)
+            if len(hashes) < MIN_ITEM_WORDS:
                 continue
-            for at in range(len(numbers) - SEED_WORDS + 1):
-                found.setdefault(_code(numbers[at:at + SEED_WORDS]), []).append((len(ids), at))
+            for at, gram in enumerate(_runs(hashes).tolist()):
+                found.setdefault(gram, []).append((len(ids), at))
             ids.append(item)
-            words.append(np.array(numbers, np.int64))
-        grams = np.array(sorted(found), np.int64)
-        return Items(ids, words, vocabulary, grams, [found[g] for g in grams.tolist()])
+            words.append(hashes)
+        grams = np.array(sorted(found), np.uint64)
+        return Items(ids, words, grams, [found[g] for g in grams.tolist()])
 
-    def read(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word numbers of a text (0: in no item), and where which of the items' runs of words stand."""
-        get = self.vocabulary.get
-        numbers = np.array([get(w, 0) for w in WORD.findall(text.lower())], np.int64)
-        if len(numbers) < SEED_WORDS or not len(self.grams):
-            return numbers, np.zeros(0, np.int64), np.zeros(0, np.int64)
-        known = numbers > 0
-        at = np.flatnonzero(known[:-2] & known[1:-1] & known[2:])
-        code = _code([numbers[at], numbers[at + 1], numbers[at + 2]])
-        gram = np.minimum(np.searchsorted(self.grams, code), len(self.grams) - 1)
-        hit = self.grams[gram] == code
-        return numbers, at[hit], gram[hit]
+    def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Word hashes of the texts end to end and each text's first word, then
+        where the items' runs of words stand: the place, the run, and the text."""
+        words, count = hash_words([t.lower().encode() for t in texts], PUNCTUATION)
+        first = np.r_[0, np.cumsum(count)]
+        runs = _runs(words)
+        gram = np.minimum(np.searchsorted(self.grams, runs), max(0, len(self.grams) - 1))
+        at = np.flatnonzero(self.grams[gram] == runs) if len(self.grams) else np.zeros(0, np.int64)
+        text = np.searchsorted(first, at, side="right") - 1
+        inside = at + SEED_WORDS <= first[text + 1]
+        return words, first, at[inside], gram[at[inside]], text[inside]
 
 
-def _code(words: list) -> np.ndarray | int:
-    return (words[0] << 42) | (words[1] << 21) | words[2]
+def _runs(words: np.ndarray) -> np.ndarray:
+    """One number for each run of three words."""
+    if len(words) < SEED_WORDS:
+        return np.zeros(0, np.uint64)
+    return mix((words[:-2] * ODD + words[1:-1]) * ODD + words[2:])
+
+
+def _portions(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """A batch in parts of a bounded number of characters, or of one text."""
+    part = batch.text.str.len().cumsum() // CHARS_AT_ONCE
+    yield from (rows for _, rows in batch.groupby(part, sort=True))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> float:
@@ -126,8 +132,9 @@ def _copies_of(docs: DataFrame, items: Items, copy_at: float) -> DataFrame:
         block = shared.value
         total = np.zeros(len(block.grams), np.int64)
         for batch in batches:
-            for text in batch.text:
-                total[np.unique(block.read(text)[2])] += 1
+            for part in _portions(batch):
+                _, _, _, gram, text = block.read(part.text.tolist())
+                total += np.bincount(np.unique(np.stack([text, gram]), axis=1)[1], minlength=len(total))
         held = np.flatnonzero(total)
         yield pd.DataFrame({"gram": held, "n": total[held]})
 
@@ -142,30 +149,28 @@ def _copies_of(docs: DataFrame, items: Items, copy_at: float) -> DataFrame:
 
         @functools.lru_cache(50_000)
         def score(item: int, passage: bytes) -> float:
-            return align(block.words[item], np.frombuffer(passage, np.int64))
+            return align(block.words[item], np.frombuffer(passage, np.uint64))
 
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.doc_id, batch.text):
-                numbers, at, gram = block.read(text)
-                starts: dict[int, set[int]] = {}
-                for a, g in zip(at.tolist(), gram.tolist()):
+            for part in _portions(batch):
+                docs, (words, first, at, gram, text) = part.doc_id.tolist(), block.read(part.text.tolist())
+                starts: dict[tuple[int, int], set[int]] = {}
+                for t, a, g in zip(text.tolist(), at.tolist(), gram.tolist()):
                     for item, place in places.get(g, ()):
-                        starts.setdefault(item, set()).add(a - place)
-                for item, begins in starts.items():
+                        starts.setdefault((t, item), set()).add(a - place)
+                for (t, item), begins in starts.items():
                     length, best, done = len(block.words[item]), 0.0, -1
                     for begin in sorted(begins):
                         # A passage may have gained or lost up to half of its words.
                         if begin + length <= done:
                             continue
-                        low, done = max(0, begin - length // 2), begin + length + length // 2
-                        passage = numbers[low:done]
-                        known = np.flatnonzero(passage)
-                        best = max(best, score(item, passage[known[0]:known[-1] + 1].tobytes()))
+                        low, done = max(first[t], begin - length // 2), min(first[t + 1], begin + length + length // 2)
+                        best = max(best, score(item, words[low:done].tobytes()))
                         if best == 1.0:
                             break
                     if best >= copy_at:
-                        rows.append((doc, block.ids[item], best))
+                        rows.append((docs[t], block.ids[item], best))
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score"])
 
     return texts.mapInPandas(find, "doc_id long, item_id long, score double")

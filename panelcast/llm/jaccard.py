@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components
+from panelcast.llm.hashing import ODD, SPACE, hash_words, mix, powers
 from panelcast.llm.tables import DOCUMENT_COLUMNS, read_text_table
 from panelcast.session import work_dir
 
@@ -31,24 +32,6 @@ BUCKETS = 1 << 17
 BLOCK, COLUMNS = 512, 4096
 CHARS_AT_ONCE = 2_000_000
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit numbers."""
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(33))
-
-
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
 
 def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     """Sorted distinct 64-bit hashes of each text's runs of five words.
@@ -56,21 +39,11 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     A-Z count as lower case, and white space is ASCII. A text of one to four words
     has one shingle; without words it has none. All texts are hashed in one go.
     """
-    data = np.frombuffer(b" ".join(texts).lower() + b" ", np.uint8)
-    ends = np.cumsum([len(t) + 1 for t in texts])
-    space = _SPACE[data]
-    turn = np.flatnonzero(space[1:] != space[:-1]) + 1
-    turn = turn if len(data) and space[0] else np.r_[0, turn]
-    first, last = turn[:len(turn) // 2 * 2:2], turn[1::2]
-    # A word's hash is a polynomial in its bytes, taken from running sums over all the data.
-    running = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_ODD, len(data)))]
-    word = _mix((running[last] - running[first]) * _powers(_INVERSE, len(data))[first] + (last - first).astype(np.uint64))
-    owner = np.searchsorted(ends, first, side="right")
-    count = np.bincount(owner, minlength=len(texts))
+    word, count = hash_words(texts, SPACE)
     code = np.zeros(max(0, len(word) - WORDS + 1), np.uint64)
     for k in range(WORDS):
-        code = code * _ODD + word[k:len(word) - WORDS + 1 + k]
-    code, start = _mix(code), np.cumsum(count) - count
+        code = code * ODD + word[k:len(word) - WORDS + 1 + k]
+    code, start = mix(code), np.cumsum(count) - count
     out = []
     for at, n in zip(start.tolist(), count.tolist()):
         if n >= WORDS:
@@ -78,15 +51,15 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
         else:
             short = np.full(min(n, 1), n, np.uint64)
             for k in range(at, at + n):
-                short = _mix(short * _ODD + word[k])
+                short = mix(short * ODD + word[k])
             out.append(short)
     return out
 
 
 def _set_id(shingles: np.ndarray) -> int:
     """One number for a set: documents with equal sets are one node."""
-    place = _powers(_ODD, len(shingles) + 1)[1:]
-    return int(_mix(np.array([(_mix(shingles) * place).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
+    place = powers(ODD, len(shingles) + 1)[1:]
+    return int(mix(np.array([(mix(shingles) * place).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
