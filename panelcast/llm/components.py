@@ -32,7 +32,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     folder, before, step = work_dir(spark, "components"), None, 0
-    edges = edges.where("a != b").select("a", "b")
+    # Each step reads its edges several times, so they are computed once.
+    edges.where("a != b").select("a", "b").distinct().write.parquet(f"{folder}/edges")
+    edges = spark.read.parquet(f"{folder}/edges")
     while True:
         _small_star(_large_star(edges)).write.parquet(f"{folder}/{step}")
         edges = spark.read.parquet(f"{folder}/{step}")

@@ -195,7 +195,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                                              names=["node", "shingles"])
 
     texts.join(chosen, "doc_id").select("node", "text").mapInArrow(store, "node long, shingles binary") \
-        .dropDuplicates(["node"]).write.parquet(f"{folder}/sets")
+        .write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
     @F.pandas_udf("boolean")
