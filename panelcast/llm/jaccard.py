@@ -3,9 +3,9 @@
 Documents and shingles form a sparse incidence matrix. Equal rows are one node.
 If two sets overlap by 80 per cent, they share a column among the rarest fifth
 of either set, so only those columns are compared. Documents that meet in a
-column join the group of its hub, the document there with the commonest text:
-each is first compared with the hub; what isn't linked to it is then compared
-with the rest of the group by products of matrix blocks, which add up overlaps and leave out sizes too far apart.
+column join the group of its hub, the document there with the commonest text.
+Products of matrix blocks add up the overlaps within a group. In a group of more
+than one block, documents linked to the hub are not compared with one another.
 """
 
 from __future__ import annotations
@@ -56,6 +56,11 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     return out
 
 
+def _least_shared(size: int) -> int:
+    """How many of its rarest columns a set of this size must share with a similar set of at least this size."""
+    return max(1, size // 20)
+
+
 def _set_id(shingles: np.ndarray) -> int:
     """One number for a set: documents with equal sets are one node."""
     place = powers(ODD, len(shingles) + 1)[1:]
@@ -167,7 +172,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                 if len(seen) < 1_000_000:
                     seen.add(node)
                 rank = common[_bucket(s)]
-                order = np.lexsort((s, rank))[:len(s) - -(-PERCENT * len(s) // 100) + 1]
+                order = np.lexsort((s, rank))[:len(s) - -(-PERCENT * len(s) // 100) + _least_shared(len(s))]
                 columns.append(s[order])
                 nodes += [node] * len(order)
                 sizes += [len(s)] * len(order)
@@ -182,8 +187,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     groups = held.withColumn("hub", F.max(F.struct("common", "node", "size")).over(column)) \
         .withColumn("least", F.min("node").over(column)).withColumn("most", F.max("node").over(column)) \
         .where("least != most").select(F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"), "node", "size")
-    groups.distinct().write.parquet(f"{folder}/groups")
+    groups.groupBy("hub", "hub_size", "node", "size").agg(F.count("*").alias("columns")).write.parquet(f"{folder}/met")
+    # A similar set may be a fifth smaller, so that many fewer shared columns are enough.
+    least = F.greatest(F.lit(1), F.floor(F.ceil(PERCENT * F.col("size") / 100) / 20))
+    met = spark.read.parquet(f"{folder}/met")
+    enough = met.groupBy("node").agg(F.sum("columns").alias("columns"), F.max("size").alias("size")) \
+        .where(F.col("columns") >= least).select("node")
+    met.join(enough, "node").select("hub", "hub_size", "node", "size").write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
+    totals = groups.groupBy("hub").agg(F.count("*").alias("all")).where("all > 1")
 
     # The sets of the documents that meet another one, from one document for each node.
     chosen = documents.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(
@@ -205,18 +217,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     fits = 100 * F.least("size", "hub_size") >= PERCENT * F.greatest("size", "hub_size")
     hub_sets = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
-    compared = groups.where((F.col("node") != F.col("hub")) & fits).join(sets, "node").join(hub_sets, "hub").select(
+    large = totals.where(F.col("all") > BLOCK)
+    compared = groups.where((F.col("node") != F.col("hub")) & fits).join(large, "hub").join(sets, "node").join(hub_sets, "hub").select(
         "hub", "node", near("shingles", "hub_shingles").alias("near"))
     compared.where("near").select("hub", "node").write.parquet(f"{folder}/near")
     linked = spark.read.parquet(f"{folder}/near")
 
-    # What isn't linked to its hub is compared with all others of the group.
-    rest = groups.where("node != hub").join(linked.withColumn("near", F.lit(True)), ["hub", "node"], "left") \
-        .select("hub", "node", F.coalesce("near", F.lit(False)).alias("near"))
-    blocks = rest.groupBy("hub").agg(F.count_if(~F.col("near")).alias("far"), F.count("*").alias("all")) \
-        .where("far > 0 and all > 1").select(
-            "hub", F.ceil(F.col("far") / BLOCK).alias("far_blocks"),
-            F.ceil((F.col("all") - F.col("far")) / BLOCK).alias("near_blocks"))
+    # What isn't linked to the hub of a large group is compared with all others of the group.
+    near_hub = F.when(F.col("all") > BLOCK, F.coalesce("near", F.col("node") == F.col("hub"))).otherwise(False)
+    rest = groups.join(totals, "hub").join(linked.withColumn("near", F.lit(True)), ["hub", "node"], "left") \
+        .select("hub", "node", near_hub.alias("near"))
+    blocks = rest.groupBy("hub").agg(F.count_if(~F.col("near")).alias("far"), F.count_if("near").alias("close")) \
+        .where("far > 0").select("hub", F.ceil(F.col("far") / BLOCK).alias("far_blocks"),
+                                 F.ceil(F.col("close") / BLOCK).alias("near_blocks"))
     share = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
     placed = rest.join(blocks, "hub").withColumn("block", F.when(
         F.col("near"), F.col("far_blocks") + share("near_blocks")).otherwise(share("far_blocks")))
