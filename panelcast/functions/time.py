@@ -60,11 +60,11 @@ def parse_report_time(c: Column | str) -> Column:
     each copy.
     """
     s = strip_space(c)
-    # Cheap shape tests pick the one pattern that can match, so the formatter
+    # The forms pick the one pattern that can match, so the formatter
     # (which signals a failed parse internally by an exception) only runs on
     # text of the right shape.
-    return (F.when(F.substring(s, 5, 1) == F.lit("-"), _wall_clock(s, ISO_PATTERN))
-            .when(s.contains("/"), _wall_clock(s, US_PATTERN)))
+    return (F.when(s.rlike(ISO_FORM), _wall_clock(s, ISO_PATTERN))
+            .when(s.rlike(US_FORM), _wall_clock(s, US_PATTERN)))
 
 
 def monday_of(c: Column | str) -> Column:

@@ -3,9 +3,8 @@
 The mean ``mu`` comes from the fitted model and the dispersion ``alpha`` from
 the fit, so the variance is ``mu + alpha mu^2`` (Poisson when ``alpha`` is 0).
 Quantiles are the smallest counts whose cumulative probability reaches each
-level. The probabilities are stepped forward from a start point far in the
-left tail, vectorised over the whole Arrow batch; only the log-gamma at the
-start point is a per-row call.
+level. Probabilities come from their logarithms over the span that holds all but a
+negligible part of the distribution, so large means neither underflow nor take longer.
 """
 
 from __future__ import annotations
@@ -27,48 +26,40 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LEVELS = (0.1, 0.5, 0.9)
 
 
+# A distribution wider than this many counts is summed in steps of several counts,
+# which moves a quantile by less than a ten-thousandth of the standard deviation.
+GRID = 500_000
+
+
 def _lgamma(x: np.ndarray) -> np.ndarray:
-    return np.array([math.lgamma(v) for v in x], dtype=np.float64)
+    """Log-gamma of positive numbers: Stirling's series ten places up, then back down."""
+    x = np.asarray(x, dtype=np.float64)
+    down = sum(np.log(x + i) for i in range(10))
+    y = x + 10.0
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) - down
+
+
+def _row_quantiles(mu: float, alpha: float, levels: tuple[float, ...]) -> np.ndarray:
+    sd = math.sqrt(mu + alpha * mu * mu)
+    low, high = max(0.0, math.floor(mu - 12 * sd)), math.ceil(mu + 15 * sd + 50)
+    step = max(1, math.ceil((high - low) / GRID))
+    k = np.arange(low, high + step, step)
+    if alpha * mu <= 1e-6:
+        log_p = k * math.log(mu) - mu - _lgamma(k + 1.0)
+    else:
+        r = 1.0 / alpha
+        log_p = (_lgamma(k + r) - _lgamma(np.array([r])) - _lgamma(k + 1.0)
+                 - r * math.log1p(mu / r) + k * math.log(mu / (r + mu)))
+    cdf = np.cumsum(np.exp(log_p)) * step
+    return k[np.minimum(np.searchsorted(cdf, np.array(levels) - 1e-12), len(k) - 1)]
 
 
 def count_quantiles(mu: np.ndarray, alpha: np.ndarray, levels=LEVELS) -> np.ndarray:
     """Quantiles (rows x levels) of NB(mean ``mu``, dispersion ``alpha``); Poisson where ``alpha`` <= 0."""
     mu = np.maximum(np.nan_to_num(np.asarray(mu, dtype=np.float64), nan=0.0), 1e-12)
     alpha = np.maximum(np.nan_to_num(np.asarray(alpha, dtype=np.float64), nan=0.0), 0.0)
-    n = mu.shape[0]
-    out = np.zeros((n, len(levels)))
-    if n == 0:
-        return out
-    poisson = alpha <= 1e-12
-    r = np.where(poisson, 1.0, 1.0 / np.where(poisson, 1.0, alpha))
-    sd = np.sqrt(mu + alpha * mu * mu)
-    k = np.maximum(0.0, np.floor(mu - 12.0 * sd))
-    # log P(X = k) at the start point.
-    log_p_nb = (_lgamma(k + r) - _lgamma(r) - _lgamma(k + 1.0)
-                + r * np.log(r / (r + mu)) + k * np.log(mu / (r + mu)))
-    log_p_pois = k * np.log(mu) - mu - _lgamma(k + 1.0)
-    pmf = np.exp(np.where(poisson, log_p_pois, log_p_nb))
-    q_nb = mu / (r + mu)
-    cdf = np.zeros(n)
-    done = np.zeros((n, len(levels)), dtype=bool)
-    limit = int(np.max(k + 60.0 * sd + 100.0))
-    start = int(np.min(k))
-    for _ in range(start, limit + 1):
-        cdf = cdf + pmf
-        for j, lv in enumerate(levels):
-            hit = (~done[:, j]) & (cdf >= lv - 1e-12)
-            out[hit, j] = k[hit]
-            done[:, j] |= hit
-        if done.all():
-            break
-        nxt_nb = pmf * (k + r) / (k + 1.0) * q_nb
-        nxt_pois = pmf * mu / (k + 1.0)
-        pmf = np.where(poisson, nxt_pois, nxt_nb)
-        k = k + 1.0
-    # Any level not reached within the scan (numerically impossible mass) takes the last count.
-    for j in range(len(levels)):
-        out[~done[:, j], j] = k[~done[:, j]]
-    return out
+    rows = [_row_quantiles(m, a, tuple(levels)) for m, a in zip(mu.tolist(), alpha.tolist())]
+    return np.array(rows, dtype=np.float64).reshape(len(rows), len(levels))
 
 
 QUANTILE_STRUCT = T.StructType([T.StructField(f"q{int(round(lv * 100))}", T.DoubleType()) for lv in LEVELS])

@@ -41,13 +41,17 @@ def longest_run(values: Column, v) -> Column:
     return F.aggregate(values, init, step)["best"]
 
 
+# Digits with an optional sign, fraction and exponent; "nan", "Infinity" and "3d" are no numbers here.
+NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def numbers_from_text(values: Column, missing: str = "NaN") -> Column:
     """Text elements as doubles: '26' and '26.0' give 26.0, ``missing`` gives null.
 
     Any other text that is not a number raises an error, so no value is lost silently.
     """
     def conv(x):
-        num = x.try_cast("double")
+        num = F.when(x.rlike(NUMBER), x.try_cast("double"))
         return (F.when(x.isNull() | (x == F.lit(missing)), F.lit(None).cast("double"))
                 .when(num.isNull(), F.raise_error(F.concat(F.lit("not a number in a series: "), x)))
                 .otherwise(num))

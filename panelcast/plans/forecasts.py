@@ -21,6 +21,7 @@ from panelcast.operators.panel import dense_arrays, observed_panel
 from panelcast.plans.panels import (CATEGORY, CUTOFF, PRECINCT, PRECINCT_PANEL_SQL, WEEKLY_PANEL_SQL,
                                     kept_weekly_counts, year_week_counts)
 from panelcast.plans.profiles import weekly_arrays
+from panelcast.sources.panel_csv import write_csv
 from panelcast.sources.tables import QUANTILE_LEVELS, read_forecast_records, read_offense_reports
 
 SERIES_KEYS = [CATEGORY, PRECINCT]
@@ -149,7 +150,7 @@ def forecast_report(spark: SparkSession, data_dir: str, model: str = DEFAULT_MOD
     long = unpack_level(lines(spark, data_dir).where(F.col(MODEL) == model), SERIES_KEYS, "0.5")
     report = report_rows(precinct_arrays(spark, data_dir), series_forecast_maps(long, SERIES_KEYS), SERIES_KEYS)
     if output:
-        report.write.mode("overwrite").option("header", True).csv(output)
+        write_csv(report, output)
     return report
 
 
@@ -202,7 +203,7 @@ def forecast_report_reference_labels(spark: SparkSession, data_dir: str, model:
     report = actuals.join(f, [*SERIES_KEYS, "year_week"], "left").select(
         *SERIES_KEYS, "year_week", "target", "predicted", "week_of")
     if output:
-        report.write.mode("overwrite").option("header", True).csv(output)
+        write_csv(report, output)
     return report
 
 

@@ -17,17 +17,15 @@ from pyspark.sql import types as T
 from panelcast.operators.series import numbers_from_text
 
 
-def write_channels(packed: DataFrame, path: str, channel_col: str = "channel") -> None:
-    """Write packed series as JSON Lines under ``path/channel=<name>/`` in one pass.
+def write_channels(packed: DataFrame, path: str, channel_col: str = "channel",
+                   channels: Sequence[str] = ("train", "test")) -> None:
+    """Write packed series as JSON Lines under ``path/channel=<name>/``.
 
-    Each channel folder present in ``packed`` is replaced (dynamic partition
-    overwrite); a failed write raises.
+    Every channel's folder is replaced, also when it has no series now; a failed write raises.
     """
-    (packed.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(channel_col)
-     .option("dateFormat", "yyyy-MM-dd")
-     .json(path))
+    for channel in channels:
+        (packed.where(F.col(channel_col) == channel).drop(channel_col)
+         .write.mode("overwrite").option("dateFormat", "yyyy-MM-dd").json(f"{path}/{channel_col}={channel}"))
 
 
 def packed_schema(keys: Sequence[tuple[str, T.DataType]]) -> T.StructType:

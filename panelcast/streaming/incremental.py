@@ -37,13 +37,25 @@ def merged_days(spark: SparkSession, store: str) -> DataFrame | None:
 
 
 def merge_daily_batches(spark: SparkSession, reports: DataFrame, store: str,
-                        through: dt.date | None = None, max_day_rows: int = 1_000_000) -> int:
-    """Merge every not-yet-merged ingest day (up to ``through``) into the store; returns days merged."""
+                        through: dt.date | None = None, max_day_rows: int = 1_000_000,
+                        complete: bool = False) -> int:
+    """Merge every not-yet-merged ingest day (up to ``through``) into the store; returns days merged.
+
+    The newest ingest day may still receive rows, so it is merged only once a
+    later day has begun, or when the caller says that the feed is ``complete``.
+    """
+    if not complete:
+        newest = reports.agg(F.to_date(F.max("ingested_at"))).first()[0]
+        if newest is not None:
+            closed = newest - dt.timedelta(days=1)
+            through = min(through, closed) if through is not None else closed
+    if through is not None:
+        # On the stored column itself, so Parquet can skip what arrived later.
+        end = dt.datetime.combine(through + dt.timedelta(days=1), dt.time())
+        reports = reports.where(F.col("ingested_at") < F.lit(end.isoformat(" ")).cast("timestamp_ntz"))
     kept = kept_reports(reports).select(
         F.to_date("ingested_at").alias("ingest_date"), F.col("offense_category_id").alias("series_id"),
         monday_of("reported_at").alias("period"), "offense_id")
-    if through is not None:
-        kept = kept.where(F.col("ingest_date") <= F.lit(through))
     done = merged_days(spark, store)
     if done is not None:
         # One row per calendar day: bounded by the time span, checked before broadcasting.
@@ -87,8 +99,8 @@ def incremental_panel_merge(spark: SparkSession, data_dir: str, store: str | Non
     if span["lo"] is not None:
         middle = span["lo"] + (span["hi"] - span["lo"]) / 2
         merge_daily_batches(spark, reports, store, through=middle)
-    merge_daily_batches(spark, reports, store)
-    merge_daily_batches(spark, reports, store)
+    merge_daily_batches(spark, reports, store, complete=True)
+    merge_daily_batches(spark, reports, store, complete=True)
     return stored_counts(spark, store)
 
 

@@ -32,14 +32,12 @@ def report_stream(spark: SparkSession, folder: str, file_glob: str | None = None
     """The report feed as a stream of the Parquet files in ``folder`` (optionally only names matching ``file_glob``).
 
     A feed folder of part files needs no glob; a data folder holding several
-    tables uses ``REPORTS_FILE`` to pick the report table.
+    tables uses ``REPORTS_FILE`` to pick the report table, be it one file or a folder of part files.
     """
     r = spark.readStream.schema(OFFENSE_REPORTS_SCHEMA)
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    return r.parquet(f"{folder}/{file_glob}" if file_glob else folder)
 
 
 def run(query_builder, checkpoint: str, sink: Callable[[DataFrame, int], None], output_mode: str) -> None:

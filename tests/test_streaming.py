@@ -96,8 +96,8 @@ def test_watermark_drops_only_late_reports(spark, small_dir, feed, tmp_path):
 def test_incremental_merge_skips_merged_days(spark, small_dir, tmp_path):
     store = str(tmp_path / "store")
     reports = read_offense_reports(spark, small_dir)
-    first = incremental.merge_daily_batches(spark, reports, store, through=panels.CUTOFF)
-    rest = incremental.merge_daily_batches(spark, reports, store)
+    first = incremental.merge_daily_batches(spark, reports, store, through=panels.CUTOFF, complete=True)
+    rest = incremental.merge_daily_batches(spark, reports, store, complete=True)
     assert first > 0 and rest > 0
     assert incremental.merge_daily_batches(spark, reports, store) == 0
     assert_same(incremental.stored_counts(spark, store), duck_for(small_dir), incremental.INCREMENTAL_PANEL_MERGE_SQL)
@@ -106,7 +106,7 @@ def test_incremental_merge_skips_merged_days(spark, small_dir, tmp_path):
 def test_incremental_merge_ignores_uncommitted_runs(spark, small_dir, tmp_path):
     store = str(tmp_path / "store")
     reports = read_offense_reports(spark, small_dir)
-    incremental.merge_daily_batches(spark, reports, store)
+    incremental.merge_daily_batches(spark, reports, store, complete=True)
     # A run that stopped after writing its deltas but before recording its days.
     stray = spark.read.parquet(f"{store}/counts").drop("run_id")
     stray.write.parquet(f"{store}/counts/run_id=rstopped")
