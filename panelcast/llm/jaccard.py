@@ -142,6 +142,30 @@ def links_in_block(left: list[np.ndarray], right: list[np.ndarray] | None = None
     return links
 
 
+def _with_similar_size(members: DataFrame) -> DataFrame:
+    """Members of a group in which another set has a size that allows a link."""
+    size, by_size = F.col("size"), Window.partitionBy("hub").orderBy("size")
+    fits = (F.col("n") > 1) | (100 * F.lag("size").over(by_size) >= PERCENT * size) \
+        | (100 * size >= PERCENT * F.lead("size").over(by_size))
+    sizes = members.groupBy("hub", "size").agg(F.count("*").alias("n")).withColumn("fits", fits)
+    return members.join(sizes.where("fits").select("hub", "size"), ["hub", "size"], "left_semi")
+
+
+def _promising(members: DataFrame) -> DataFrame:
+    """Leave each document out of the groups in which it shares the fewest columns, up to half of what a link needs.
+
+    The columns that two similar sets share can't all lie in groups that one of
+    them left, so they still meet. A document that shares less than a link needs
+    in all its groups together leaves them all.
+    """
+    # A similar set may be a fifth smaller, so that many fewer shared columns are enough.
+    needed = F.greatest(F.lit(1), F.floor(F.ceil(PERCENT * F.col("size") / 100) / 20))
+    groups = Window.partitionBy("node")
+    rising = groups.orderBy("columns", "hub").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return members.withColumn("all", F.sum("columns").over(groups)).withColumn("below", F.sum("columns").over(rising)) \
+        .where((F.col("all") >= needed) & (2 * F.col("below") >= needed)).drop("all", "below")
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row of ``docs``.
 
@@ -180,20 +204,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             if columns:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(columns).view(np.int64)), pa.array(nodes, pa.int64()),
-                     pa.array(sizes, pa.int32()), pa.array(ranked, pa.int64())], names=["column", "node", "size", "common"])
+                     pa.array(sizes, pa.int64()), pa.array(ranked, pa.int64())], names=["column", "node", "size", "common"])
 
-    held = texts.mapInArrow(rarest, "column long, node long, size int, common long")
+    held = texts.mapInArrow(rarest, "column long, node long, size long, common long")
     column = Window.partitionBy("column")
     groups = held.withColumn("hub", F.max(F.struct("common", "node", "size")).over(column)) \
         .withColumn("least", F.min("node").over(column)).withColumn("most", F.max("node").over(column)) \
         .where("least != most").select(F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"), "node", "size")
     groups.groupBy("hub", "hub_size", "node", "size").agg(F.count("*").alias("columns")).write.parquet(f"{folder}/met")
-    # A similar set may be a fifth smaller, so that many fewer shared columns are enough.
-    least = F.greatest(F.lit(1), F.floor(F.ceil(PERCENT * F.col("size") / 100) / 20))
-    met = spark.read.parquet(f"{folder}/met")
-    enough = met.groupBy("node").agg(F.sum("columns").alias("columns"), F.max("size").alias("size")) \
-        .where(F.col("columns") >= least).select("node")
-    met.join(enough, "node").select("hub", "hub_size", "node", "size").write.parquet(f"{folder}/groups")
+    _promising(_with_similar_size(spark.read.parquet(f"{folder}/met"))).write.parquet(f"{folder}/members")
+    _with_similar_size(spark.read.parquet(f"{folder}/members")).write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
     totals = groups.groupBy("hub").agg(F.count("*").alias("all")).where("all > 1")
 

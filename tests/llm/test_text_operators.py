@@ -61,23 +61,39 @@ def test_packing_places_every_token_once(spark):
     assert sorted(i for w in pack_lengths([1500] * 5, 2048) for i in w) == list(range(5))
 
 
+def passages(count: int) -> list[str]:
+    """Long texts of mixed length that share passages with several others, and edited copies of some."""
+    rng, texts = random.Random(4), []
+    for i in range(count):
+        parts = [sentence(100 + rng.randrange(8), 60) for _ in range(rng.randint(0, 4))] + [sentence(1000 + i, rng.randint(60, 400))]
+        rng.shuffle(parts)
+        words = " ".join(parts).split()
+        texts.append(" ".join(words))
+        for edits in range(0, 8 * (i % 3), 4):
+            copy = list(words)
+            for at in rng.sample(range(len(copy)), edits + 1):
+                copy[at] = f"edit{i}x{at}"
+            texts.append(" ".join(copy[:len(copy) - rng.randint(0, len(copy) // 8)]))
+    return texts
+
+
 def test_similar_documents_match_brute_force(spark):
     texts = [None, "", "  ", "one", "ONE", "one two", *[sentence(1, 60)] * 3]
     for i in range(1, 40):
         words = sentence(i % 5 + 1, 60).split()
         words[i] = f"edit{i}"
         texts.append(" ".join(words))
+    texts += passages(40)
     got = {r.doc_id: r for r in similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     sets = []
     for t in texts:
         w = (t or "").lower().split()
         sets.append({tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set())
+    links = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets[:a]) if x and y and 100 * len(x & y) >= 80 * len(x | y)]
     root = list(range(len(texts)))
     for _ in texts:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= 80 * len(x | y):
-                    root[a] = root[b] = min(root[a], root[b])
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
     assert [got[i].component_id for i in range(len(texts))] == root
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
