@@ -81,6 +81,11 @@ def _mean_non_null(values: Column) -> Column:
     return F.when(F.size(present) > 0, s / F.size(present))
 
 
+def _last(values: Column, n: int) -> Column:
+    """The last ``n`` values, or all of a shorter array."""
+    return F.slice(values, F.greatest(F.size(values) - n + 1, F.lit(1)), n)
+
+
 def examples(windows: DataFrame, s: ForecastSettings, keys: Sequence[str]) -> DataFrame:
     """(series, origin, step) rows with features, ``offset`` and ``label`` (null when the value is missing).
 
@@ -89,8 +94,8 @@ def examples(windows: DataFrame, s: ForecastSettings, keys: Sequence[str]) -> Da
     """
     ctx = F.col("context_values")
     nu = F.lit(1.0) + F.coalesce(_mean_non_null(ctx), F.lit(0.0))
-    recent = _mean_non_null(F.slice(ctx, -s.recent_weeks, s.recent_weeks))
-    year = _mean_non_null(F.slice(ctx, -s.season_lag, s.season_lag))
+    recent = _mean_non_null(_last(ctx, s.recent_weeks))
+    year = _mean_non_null(_last(ctx, s.season_lag))
     has_horizon = "horizon_values" in windows.columns
     cols = [*keys, "origin_period", "context_values", nu.alias("nu"), recent.alias("_recent"), year.alias("_year")]
     if has_horizon:
@@ -127,8 +132,7 @@ def forecast_windows(series: DataFrame, s: ForecastSettings, keys: Sequence[str]
     """One window per packed series at its end: the last ``context`` values and the week after the input."""
     n = F.size("target")
     return series.select(*keys, add_weeks("start", n).alias("origin_period"),
-                         F.slice("target", F.greatest(n - s.context + 1, F.lit(1)),
-                                 F.least(n, F.lit(s.context))).alias("context_values"))
+                         _last(F.col("target"), s.context).alias("context_values"))
 
 
 @dataclass
@@ -164,8 +168,7 @@ def fit(train_examples: DataFrame, s: ForecastSettings) -> GlobalCountModel:
     """Fit the Poisson GLM on examples with a label, then estimate the dispersion on the same rows."""
     data = train_examples.where(F.col("label").isNotNull())
     if data.limit(1).count() == 0:
-        raise ValueError(f"no training windows: every series is shorter than context {s.context} "
-                         f"plus horizon {s.horizon}, or all labels are missing")
+        raise ValueError("no training windows: no series has two values, or all labels are missing")
     assembler = VectorAssembler(inputCols=feature_names(s), outputCol="features")
     glm = GeneralizedLinearRegression(family="poisson", link="log", offsetCol="offset", labelCol="label",
                                       featuresCol="features", regParam=s.reg_param, maxIter=s.max_iter,

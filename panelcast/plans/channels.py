@@ -80,19 +80,25 @@ FROM ({TRAINING_SERIES_SQL}) WHERE channel = 'train'
 
 
 def windows_from(series: DataFrame, context: int = CONTEXT, horizon: int = HORIZON, stride: int = 1,
-                 keys=SERIES_KEYS) -> DataFrame:
+                 keys=SERIES_KEYS, short: bool = False) -> DataFrame:
     """Cut packed series into (context, horizon) examples at every ``stride``-th origin where both fit.
 
     Origin ``o`` is a 0-based position: the context is elements ``o-context ..
     o-1`` and the horizon elements ``o .. o+horizon-1``; ``origin_period`` is the
-    date of element ``o``. Series shorter than ``context + horizon`` give no rows.
+    date of element ``o``. Series shorter than ``context + horizon`` give no rows;
+    with ``short`` each gives one, with the longest context that leaves a whole
+    horizon, or with one value of context and the rest as horizon. A single value
+    gives no row.
     """
     n = F.size("target")
-    origins = F.when(n >= context + horizon, F.sequence(F.lit(context), n - horizon, F.lit(stride)))
+    first = F.greatest(F.lit(1), F.least(F.lit(context), n - horizon)) if short else F.lit(context)
+    origins = F.when(n >= (2 if short else context + horizon),
+                     F.sequence(first, F.greatest(first, n - horizon), F.lit(stride)))
     e = series.select(*keys, "start", "target", F.explode(origins).alias("origin"))
     return e.select(
         *keys, F.col("origin").cast("int").alias("origin"), add_weeks("start", F.col("origin")).alias("origin_period"),
-        F.slice("target", F.col("origin") - context + 1, context).alias("context_values"),
+        F.slice("target", F.greatest(F.col("origin") - context, F.lit(0)) + 1,
+                F.least(F.col("origin"), F.lit(context))).alias("context_values"),
         F.slice("target", F.col("origin") + 1, horizon).alias("horizon_values"))
 
 

@@ -13,7 +13,6 @@ import datetime as dt
 import hashlib
 import math
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -80,8 +79,8 @@ def fit_windows(windows: DataFrame, s: ForecastSettings) -> GlobalCountModel:
 
 
 def fit_series(series: DataFrame, s: ForecastSettings) -> GlobalCountModel:
-    """Fit the global forecaster on packed series (``keys, start, target``)."""
-    return fit_windows(windows_from(series, s.context, s.horizon, s.stride), s)
+    """Fit the global forecaster on packed series (``keys, start, target``); short ones count with what they have."""
+    return fit_windows(windows_from(series, s.context, s.horizon, s.stride, short=True), s)
 
 
 def coefficient_table(spark: SparkSession, model: GlobalCountModel) -> DataFrame:
@@ -182,7 +181,7 @@ def run_trials(spark: SparkSession, fit_on: DataFrame, score_on: DataFrame, tria
     score_on = score_on.persist()
     # Trials that share the window shape share one cached set of training windows.
     shapes = {(s.context, s.horizon, s.stride) for s in trials}
-    windows = {k: windows_from(fit_on, *k).persist() for k in shapes}
+    windows = {k: windows_from(fit_on, *k, short=True).persist() for k in shapes}
 
     def one(trial_id: int, s: ForecastSettings) -> None:
         model = fit_windows(windows[(s.context, s.horizon, s.stride)], s)
@@ -207,6 +206,12 @@ def run_trials(spark: SparkSession, fit_on: DataFrame, score_on: DataFrame, tria
     return got.select(F.col("trial_id").cast("int"), "params", "rmse")
 
 
+def _fingerprint(series: DataFrame) -> str:
+    """Row count and combined hash of packed series: the same rows in any order give the same text."""
+    row = series.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(series.columns)).cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def _search_folder(spark: SparkSession, job: str, *parts) -> str:
     digest = hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/{job}-{digest}"
@@ -218,14 +223,14 @@ def tune_forecaster(spark: SparkSession, data_dir: str, n_trials: int = 8, paral
 
     One row per trial: ``trial_id``, ``params`` (setting name to text value) and
     ``rmse``. Without ``work`` the search keeps its state in a folder under the
-    shared checkpoint storage named after the library version, the data and the
-    drawn settings, so a rerun of the same search resumes.
+    shared checkpoint storage named after the library version, a fingerprint of the
+    series and the drawn settings: the same search resumes, and changed data starts a new one.
     """
     settings = draw_trials(n_trials, seed)
-    work = work or _search_folder(spark, "tune_forecaster", __version__, data_dir,
-                                  *[sorted(s.params().items()) for s in settings])
     train = channel(spark, data_dir, "train")
     test = channel(spark, data_dir, "test")
+    work = work or _search_folder(spark, "tune_forecaster", __version__, _fingerprint(train), _fingerprint(test),
+                                  *[sorted(s.params().items()) for s in settings])
     return run_trials(spark, train, test, settings, work, parallel)
 
 
@@ -285,8 +290,7 @@ def end_to_end_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = CU
     1. Build the precinct panel and pack it into train (weeks before ``cutoff``)
        and test channels, written as JSON Lines and read back.
     2. Tune on an earlier split: fit on the train arrays without their last 52
-       weeks, score on those 52 weeks, so the reported weeks never pick the model
-       (the search uses the longest context that fits the shorter arrays).
+       weeks, score on those 52 weeks, so the reported weeks never pick the model.
     3. Refit the best settings on the full train arrays, save and reload the model.
     4. Forecast the 52 weeks from ``cutoff`` and join the quantiles to the actual
        weeks: one row per (series, forecast week) that has an actual.
@@ -299,15 +303,11 @@ def end_to_end_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = CU
     train = read_channel(spark, f"{work}/channels/channel=train", key_types)
     test = read_channel(spark, f"{work}/channels/channel=test", key_types)
     horizon = STATIC_SETTINGS["horizon"]
-    inner = train.select(*SERIES_KEYS, "start", F.slice("target", 1, F.size("target") - horizon).alias("target")) \
-        .where(F.size("target") > 0)
-    # The earlier split is 52 weeks shorter; its search uses the longest context that still fits.
-    shortest = inner.agg(F.min(F.size("target"))).first()[0] or 0
-    context = max(1, min(STATIC_SETTINGS["context"], shortest - horizon))
-    searched = [replace(s, context=context) for s in draw_trials(n_trials, seed)]
-    trials = run_trials(spark, inner, train, searched, f"{work}/search", parallel)
+    earlier = F.slice("target", 1, F.greatest(F.size("target") - horizon, F.lit(0)))
+    inner = train.select(*SERIES_KEYS, "start", earlier.alias("target")).where(F.size(earlier) > 0)
+    trials = run_trials(spark, inner, train, draw_trials(n_trials, seed), f"{work}/search", parallel)
     _, params = best_settings(trials)
-    model = fit_series(train, replace(settings_from_params(params), context=STATIC_SETTINGS["context"]))
+    model = fit_series(train, settings_from_params(params))
     model.save(spark, f"{work}/model")
     model = GlobalCountModel.load(spark, f"{work}/model")
     fc = forecast_series(model, train)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.model import ForecastSettings, GlobalCountModel, feature_names, fit
 from panelcast.operators.quantiles import count_quantiles
 from panelcast.plans import modelling
-from panelcast.plans.channels import channel
+from panelcast.plans.channels import channel, windows_from
 from panelcast.plans.panels import weekly_panel
 
 
@@ -129,6 +129,30 @@ def test_fit_uses_only_the_train_channel(spark, small_dir):
     assert c.exceptAll(a).count() > 0
 
 
+def test_short_series_change_the_fit(spark):
+    # Made-up counts: one long series and three that are shorter than context plus horizon.
+    schema = "offense_category_id string, precinct_id bigint, start date, target array<double>"
+    rng, start = np.random.RandomState(2), dt.date(2014, 1, 6)
+    row = lambda name, n, level: (name, 1, start, rng.poisson(level, n).astype(float).tolist())
+    long = [row("long", 260, 9)]
+    short = [row("year and a half", 80, 30), row("a month", 4, 3), row("one week", 1, 3)]
+    a = modelling.coefficient_table(spark, modelling.fit_series(spark.createDataFrame(long, schema), ForecastSettings()))
+    both = spark.createDataFrame(long + short, schema)
+    b = modelling.coefficient_table(spark, modelling.fit_series(both, ForecastSettings()))
+    assert a.exceptAll(b).count() > 0
+    windows = windows_from(both.where("offense_category_id != 'long'"), short=True)
+    sizes = windows.select("offense_category_id", F.size("context_values"), F.size("horizon_values")).collect()
+    assert sorted(map(tuple, sizes)) == [("a month", 1, 3), ("year and a half", 28, 52)]
+    only_short = modelling.fit_series(spark.createDataFrame(short, schema), ForecastSettings())
+    assert modelling.forecast_series(only_short, both).count() == 4 * 52
+
+
+def test_changed_data_starts_a_new_search(spark, small_dir):
+    train = channel(spark, small_dir, "train")
+    more = train.withColumn("target", F.transform("target", lambda x: x * 10))
+    assert modelling._fingerprint(train) == modelling._fingerprint(train.repartition(3)) != modelling._fingerprint(more)
+
+
 def test_tuning_is_seeded_and_resumes(spark, small_dir, tmp_path):
     assert [s.params() for s in modelling.draw_trials(8, 7)] == [s.params() for s in modelling.draw_trials(8, 7)]
     work = str(tmp_path / "search")
