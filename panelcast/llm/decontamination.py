@@ -1,13 +1,13 @@
 """Find benchmark passages in training documents, edited copies included.
 
-Runs of three words from each benchmark item are counted over all documents,
-and each item's rarer half become its seeds. Where a document holds a seed, the
-passage around it is aligned with the item by Smith-Waterman over words.
+Passages that share enough pairs of neighbouring words with a benchmark item are
+aligned with it by Smith-Waterman over words. How many pairs an alignment of a
+given score must share follows from the score, so no copy is missed. Items of a
+few words count only where they stand exactly.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,58 +20,112 @@ from pyspark.sql import functions as F
 from panelcast.llm.hashing import ODD, PUNCTUATION, hash_words, mix
 from panelcast.llm.tables import DOCUMENT_COLUMNS, read_text_table
 
-SEED_WORDS = 3
-# Shorter items say too little to be told from chance and are never reported.
-MIN_ITEM_WORDS = 8
+# Edited copies of shorter items can't be told from chance; those are found where they stand exactly.
+MIN_EDITED_WORDS = 8
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Share of a perfect alignment's score from which a passage counts as a copy.
 COPY_AT = 0.6
 # Benchmark items are sent to the executors in blocks of about this many.
 ITEMS_AT_ONCE = 20_000
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 250_000
 
 
 @dataclass
 class Items:
-    """A block of benchmark items: word hashes of each, and where its runs of words stand."""
+    """A block of benchmark items: word hashes of each, which items hold each pair of words, and short items."""
 
     ids: list[int]
     words: list[np.ndarray]
-    grams: np.ndarray
-    places: list[list[tuple[int, int]]]
+    pairs: np.ndarray
+    # The items that hold pair i are owners[starts[i]:starts[i + 1]].
+    starts: np.ndarray
+    owners: np.ndarray
+    # By number of words: the hash of all words, and the ids of the items.
+    short: dict[int, dict[int, list[int]]]
 
     @staticmethod
     def build(rows: list[tuple[int, str]]) -> Items:
-        ids, words, found = [], [], {}
+        ids, words, short = [], [], {}
         for item, text in rows:
             hashes, _ = hash_words([text.lower().encode()], PUNCTUATION)
-            if len(hashes) < MIN_ITEM_WORDS:
-                continue
-            for at, gram in enumerate(_runs(hashes).tolist()):
-                found.setdefault(gram, []).append((len(ids), at))
-            ids.append(item)
-            words.append(hashes)
-        grams = np.array(sorted(found), np.uint64)
-        return Items(ids, words, grams, [found[g] for g in grams.tolist()])
-
-    def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Word hashes of the texts end to end and each text's first word, then
-        where the items' runs of words stand: the place, the run, and the text."""
-        words, count = hash_words([t.lower().encode() for t in texts], PUNCTUATION)
-        first = np.r_[0, np.cumsum(count)]
-        runs = _runs(words)
-        gram = np.minimum(np.searchsorted(self.grams, runs), max(0, len(self.grams) - 1))
-        at = np.flatnonzero(self.grams[gram] == runs) if len(self.grams) else np.zeros(0, np.int64)
-        text = np.searchsorted(first, at, side="right") - 1
-        inside = at + SEED_WORDS <= first[text + 1]
-        return words, first, at[inside], gram[at[inside]], text[inside]
-
-
-def _runs(words: np.ndarray) -> np.ndarray:
-    """One number for each run of three words."""
-    if len(words) < SEED_WORDS:
-        return np.zeros(0, np.uint64)
-    return mix((words[:-2] * ODD + words[1:-1]) * ODD + words[2:])
+            if len(hashes) >= MIN_EDITED_WORDS:
+                ids.append(item)
+                words.append(hashes)
+            elif len(hashes):
+                short.setdefault(len(hashes), {}).setdefault(int(_runs(hashes, len(hashes))[0]), []).append(item)
+        held = [np.unique(_runs(w, 2)) for w in words]
+        owners = np.repeat(np.arange(len(words)), [len(h) for h in held])
+        every = np.concatenate([np.zeros(0, np.uint64), *held])
+        order = np.argsort(every, kind="stable")
+        pairs, starts = np.unique(every[order], return_index=True)
+        return Items(ids, words, pairs, np.r_[starts, len(every)], owners[order], short)
+
+    def exact(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Text and id of every short item that stands in a text."""
+        for length, found in self.short.items():
+            known = np.array(sorted(found), np.uint64)
+            at, run = _places(words, first, known, length)
+            for text, k in np.unique(np.stack([_text_of(first, at), run]), axis=1).T.tolist():
+                for item in found[int(known[k])]:
+                    yield text, item
+
+    def passages(self, words: np.ndarray, first: np.ndarray, copy_at: float) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item, start and end of the stretches of words that can hold a copy.
+
+        With m of an item's n words matched and e words changed, added or left out, the
+        score is 2m - e, and at least m - e - 1 matched pairs stay whole. A score of
+        2n * copy_at thus needs (2 * copy_at - 1) * n - 1 pairs within n + 2n * (1 - copy_at) words.
+        """
+        length = np.array([len(w) for w in self.words], np.int64)
+        need = np.maximum(1, np.ceil((2 * copy_at - 1) * length - 1 - 1e-9)).astype(np.int64)
+        span = length + np.floor(2 * (1 - copy_at) * length + 1e-9).astype(np.int64)
+        at, pair = _places(words, first, self.pairs, 2)
+        many = self.starts[pair + 1] - self.starts[pair]
+        item = self.owners[np.arange(many.sum()) + np.repeat(self.starts[pair] - np.cumsum(many) + many, many)]
+        at = np.repeat(at, many)
+        key = _text_of(first, at) * len(self.words) + item
+        order = np.argsort(key, kind="stable")
+        key, at, item = key[order], at[order], item[order]
+        last = np.arange(len(at)) + need[item] - 1
+        inside = np.minimum(last, len(at) - 1)
+        near = np.flatnonzero((last == inside) & (key[inside] == key) & (at[inside] + 2 - at <= span[item]))
+        key, item, text = key[near], item[near], key[near] // max(1, len(self.words))
+        low = np.maximum(first[text], at[last[near]] + 2 - span[item])
+        high = np.minimum(first[text + 1], at[near] + span[item])
+        # Stretches of one text and item that overlap become one.
+        begin = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (low[1:] > high[:-1])][:len(key)])
+        end = np.r_[begin[1:], len(key)][:len(begin)] - 1
+        yield from zip(text[begin].tolist(), item[begin].tolist(), low[begin].tolist(), high[end].tolist())
+
+    def score(self, item: int, passage: np.ndarray, copy_at: float) -> float:
+        """The item's alignment with a passage, or 0 where too few of its words and pairs occur for a copy."""
+        words = self.words[item]
+        shared = np.isin(words, passage).sum() + np.isin(_runs(words, 2), _runs(passage, 2)).sum()
+        return align(words, passage) if shared >= 2 * copy_at * len(words) - 1 - 1e-9 else 0.0
+
+
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    """One number for each run of ``length`` words."""
+    count = max(0, len(words) - length + 1)
+    out = words[:count]
+    for k in range(1, length):
+        out = out * ODD + words[k:k + count]
+    return mix(out)
+
+
+def _text_of(first: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return np.searchsorted(first, at, side="right") - 1
+
+
+def _places(words: np.ndarray, first: np.ndarray, known: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the ``known`` runs (sorted) stand within one text, and which run it is."""
+    runs = _runs(words, length)
+    if not len(known) or not len(runs):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    run = np.minimum(np.searchsorted(known, runs), len(known) - 1)
+    at = np.flatnonzero(known[run] == runs)
+    at = at[at + length <= first[_text_of(first, at) + 1]]
+    return at, run[at]
 
 
 def _portions(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -93,25 +147,13 @@ def align(item: np.ndarray, passage: np.ndarray) -> float:
     return float(best) / (MATCH * len(item))
 
 
-def _seed_places(items: Items, counts: np.ndarray) -> dict[int, list[tuple[int, int]]]:
-    """For each run of words, the items (and places there) of which it is among the rarer half."""
-    runs: dict[int, list[tuple[int, int, int]]] = {}
-    for gram, places in enumerate(items.places):
-        for item, at in places:
-            runs.setdefault(item, []).append((int(counts[gram]), gram, at))
-    seeds: dict[int, list[tuple[int, int]]] = {}
-    for item, found in runs.items():
-        for _, gram, at in sorted(found)[:math.ceil(len(found) / 2)]:
-            seeds.setdefault(gram, []).append((item, at))
-    return seeds
-
-
 def copied_passages(docs: DataFrame, benchmark: DataFrame, copy_at: float = COPY_AT) -> DataFrame:
     """``doc_id, item_id, score`` of every document that holds a copy of a benchmark item.
 
-    ``score`` is 1 for a whole exact copy; the best passage counts. Null and
-    empty texts, items of fewer than ``MIN_ITEM_WORDS`` words, and repeated
-    items beyond the first give no rows of their own. Documents are read whole.
+    ``score`` is 1 for a whole exact copy; the best passage counts. Items of fewer
+    than ``MIN_EDITED_WORDS`` words are found as exact copies only. Null texts, texts
+    without words, and repeated items beyond the first give no rows of their own.
+    Documents are read whole. Every copy is found if ``copy_at`` is above 0.5625.
     """
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
     blocks = max(1, math.ceil(items.count() / ITEMS_AT_ONCE))
@@ -124,56 +166,25 @@ def copied_passages(docs: DataFrame, benchmark: DataFrame, copy_at: float = COPY
 
 
 def _copies_of(docs: DataFrame, items: Items, copy_at: float) -> DataFrame:
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(items)
-    texts = docs.where("text is not null").select("doc_id", "text")
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block = shared.value
-        total = np.zeros(len(block.grams), np.int64)
-        for batch in batches:
-            for part in _portions(batch):
-                _, _, _, gram, text = block.read(part.text.tolist())
-                total += np.bincount(np.unique(np.stack([text, gram]), axis=1)[1], minlength=len(total))
-        held = np.flatnonzero(total)
-        yield pd.DataFrame({"gram": held, "n": total[held]})
-
-    counts = np.zeros(len(items.grams), np.int64)
-    for row in texts.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(
-            F.sum("n").alias("n")).collect():
-        counts[row.gram] = row.n
-    seeds = spark.sparkContext.broadcast(_seed_places(items, counts))
+    shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, places = shared.value, seeds.value
-
-        @functools.lru_cache(50_000)
-        def score(item: int, passage: bytes) -> float:
-            return align(block.words[item], np.frombuffer(passage, np.uint64))
-
+        block = shared.value
         for batch in batches:
             rows = []
             for part in _portions(batch):
-                docs, (words, first, at, gram, text) = part.doc_id.tolist(), block.read(part.text.tolist())
-                starts: dict[tuple[int, int], set[int]] = {}
-                for t, a, g in zip(text.tolist(), at.tolist(), gram.tolist()):
-                    for item, place in places.get(g, ()):
-                        starts.setdefault((t, item), set()).add(a - place)
-                for (t, item), begins in starts.items():
-                    length, best, done = len(block.words[item]), 0.0, -1
-                    for begin in sorted(begins):
-                        # A passage may have gained or lost up to half of its words.
-                        if begin + length <= done:
-                            continue
-                        low, done = max(first[t], begin - length // 2), min(first[t + 1], begin + length + length // 2)
-                        best = max(best, score(item, words[low:done].tobytes()))
-                        if best == 1.0:
-                            break
-                    if best >= copy_at:
-                        rows.append((docs[t], block.ids[item], best))
+                ids = part.doc_id.tolist()
+                words, count = hash_words([t.lower().encode() for t in part.text], PUNCTUATION)
+                first = np.r_[0, np.cumsum(count)]
+                rows += [(ids[text], item, 1.0) for text, item in block.exact(words, first)]
+                for text, item, low, high in block.passages(words, first, copy_at):
+                    score = block.score(item, words[low:high], copy_at)
+                    if score >= copy_at:
+                        rows.append((ids[text], block.ids[item], score))
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score"])
 
-    return texts.mapInPandas(find, "doc_id long, item_id long, score double")
+    return docs.where("text is not null").select("doc_id", "text").mapInPandas(
+        find, "doc_id long, item_id long, score double")
 
 
 def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.llm.decontamination import copied_passages
+from panelcast.llm.decontamination import COPY_AT, align, copied_passages
 from panelcast.llm.deobfuscation import Restorer, trigram_costs, word_counts
+from panelcast.llm.hashing import PUNCTUATION, hash_words
 from panelcast.llm.jaccard import similar_documents
 from panelcast.llm.neighbours import search
 from panelcast.llm.packing import WordTokenizer, pack_lengths, packed_pieces
@@ -107,6 +108,30 @@ def test_edited_benchmark_copies_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(1, 5), (2, 5)} and max(r.score for r in got) == 1.0
 
 
+def test_benchmark_copies_match_brute_force(spark):
+    # Copies corrupted for the test: every nth word replaced, left out, or followed by another.
+    items = [sentence(40 + n, n) for n in (8, 9, 15, 30, 60)]
+    docs = [sentence(60, 300), items[3]]
+    for item in items:
+        for n in (2, 3, 4, 5):
+            words = item.split()
+            for copy in ([w if k % n else f"new{k}" for k, w in enumerate(words, 1)], [w for k, w in enumerate(words, 1) if k % n],
+                         [x for k, w in enumerate(words, 1) for x in ([w] if k % n else [w, f"new{k}"])]):
+                docs.append(" ".join([sentence(n, 40), *copy, sentence(n + 9, 40)]))
+    hashes = lambda text: hash_words([text.encode()], PUNCTUATION)[0]
+    scores = {(d, i): align(hashes(item), hashes(doc)) for d, doc in enumerate(docs) for i, item in enumerate(items)}
+    got = copied_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                          spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.score for r in got} == {k: s for k, s in scores.items() if s >= COPY_AT}
+
+
+def test_short_benchmark_items_are_found_exactly(spark):
+    docs = [(1, "So: what is the capital of Peru?"), (2, "what is a capital of peru"), (3, "What is the"), (4, "capital of Peru"), (5, "Lima")]
+    items = [(1, "What is the capital of Peru?"), (2, "lima"), (3, "?!")]
+    got = copied_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(r) for r in got.collect()} == {(1, 1, 1.0), (5, 2, 1.0)}
+
+
 def test_disguised_words_are_restored(spark):
     # Mild insults, disguised for the test.
     plain = spark.createDataFrame([("you idiot stupid loser moron clown pathetic " * 50,), (None,)], "text string")
