@@ -2,13 +2,15 @@
 
 One rule a line: label, tier, keyword, pattern. Tier 1 names an exact licence
 and version or quotes its text, tier 2 names a licence, tier 3 is a hint. The
-keyword is a string every match contains, so most patterns are never run. A
-blank in a pattern stands for any run of white space and punctuation. Patterns
+keyword stands in every match, so most patterns are never run. A blank in a
+keyword or pattern stands for any run of white space and punctuation. Patterns
 are matched against text whose A-Z are lower case.
 """
 
 from __future__ import annotations
 
+import re
+
 RULES = r"""
 gpl-3.0 | 1 | gnu general public | gnu general public license v(ersion)? ?3(\.0)?
 gpl-3.0 | 1 | gpl | gpl ?v?3(\.0)?\b
@@ -40,7 +42,7 @@ apache-2.0 | 1 | apache.org/licenses | apache\.org/licenses/license-2\.0
 apache-1.1 | 1 | apache | apache (software )?license v(ersion)? ?1\.1
 apache-1.0 | 1 | apache | apache (software )?license v(ersion)? ?1\.0
 apache | 2 | apache | apache (software )?licen[cs]e
-apache | 3 | as is | distributed on an as is basis without warranties or conditions of any kind
+apache | 3 | without warranties | distributed on an as is basis without warranties or conditions of any kind
 mit | 1 | free of charge | permission is hereby granted free of charge to any person obtaining a copy
 mit | 1 | opensource.org | opensource\.org/licenses/mit
 mit | 2 | mit licen | mit licen[cs]e
@@ -48,7 +50,7 @@ mit | 2 | expat | expat licen[cs]e
 mit | 3 | without restriction | deal in the software without restriction
 mit-0 | 1 | no attribution | mit no attribution
 x11 | 2 | x11 | x11 licen[cs]e
-isc | 1 | with or without fee | permission to use copy modify and or distribute this software for any purpose with or without fee
+isc | 1 | permission to use | permission to use copy modify and or distribute this software for any purpose with or without fee
 isc | 2 | isc licen | isc licen[cs]e
 bsd-4-clause | 1 | advertising materials | all advertising materials mentioning features or use of this software
 bsd-3-clause | 1 | endorse or promote | may be used to endorse or promote products derived from this software
@@ -182,6 +184,7 @@ BETWEEN_WORDS = r"[^a-z0-9]+"
 def signature_rules() -> list[tuple[str, int, str, str]]:
     """``(label, tier, keyword, regular expression)`` in order of precedence.
 
+    Keywords are in the form that ``BETWEEN_WORDS`` replaced by a blank gives a text.
     Every label also gets a rule for its tag ``SPDX-License-Identifier: <label>``.
     """
     rules = []
@@ -191,4 +194,4 @@ def signature_rules() -> list[tuple[str, int, str, str]]:
     for label in dict.fromkeys(r[0] for r in rules):
         tag = label.replace(".", r"\.")
         rules.append((label, 1, "spdx-license-identifier", rf"spdx-license-identifier:\s*{tag}(?![a-z0-9.-])"))
-    return rules
+    return [(label, tier, re.sub(BETWEEN_WORDS, " ", keyword), pattern) for label, tier, keyword, pattern in rules]

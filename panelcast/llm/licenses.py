@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.license_rules import signature_rules
+from panelcast.llm.license_rules import BETWEEN_WORDS, signature_rules
 from panelcast.llm.tables import read_text_table
 
 # Characters of words: ASCII letters and digits and everything outside ASCII.
@@ -32,18 +32,21 @@ TIER_CONFIDENCE = {1: 1.0, 2: 0.8, 3: 0.4}
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _may_hold_notice(text: Column, lowered: Column) -> Column:
+def _may_hold_notice(lowered: Column) -> Column:
     """True for every text in which a base phrase or a rule can match.
 
-    Plain substring tests: most patterns need the stem "licen" outside their
-    optional groups, the others need their keyword.
+    Most patterns need the stem "licen" outside their optional groups, the
+    others need their keyword. Its words may stand on different lines, so they
+    are matched with gaps, but only where the longest of them occurs.
     """
     needs_stem = lambda pattern: STEM in re.sub(r"\([^()]*\)\?", "", pattern)
-    keywords = {keyword for _, _, keyword, pattern in signature_rules() if not needs_stem(pattern)} - {"cc"}
+    keywords = {keyword for _, _, keyword, pattern in signature_rules() if not needs_stem(pattern)} - {"cc"} | {"cc by"}
     found = F.contains(lowered, F.lit(STEM))
-    for word in sorted(k for k in keywords if not any(o != k and o in k for o in {*keywords, STEM})):
-        found = found | F.contains(lowered, F.lit(word))
-    return found | (F.contains(lowered, F.lit("cc")) & text.rlike(rf"(?i)cc{GAP}by"))
+    for keyword in sorted(k for k in keywords if not any(o != k and o in k for o in {*keywords, STEM})):
+        words = keyword.split()
+        held = F.contains(lowered, F.lit(max(words, key=len)))
+        found = found | (held & lowered.rlike(BETWEEN_WORDS.join(words)) if len(words) > 1 else held)
+    return found
 
 
 def _phrase_places(words: Column) -> Column:
@@ -124,12 +127,14 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     none = F.array().cast(f"array<{_MATCH}>")
     out = docs.withColumn("n_words", F.regexp_count(text, F.lit(WORD)).cast("long"))
     out = out.withColumn("_plain", F.lower(text))  # a column of its own, so it is computed once
-    out = out.withColumn("_lowered", F.when(_may_hold_notice(text, F.col("_plain")), F.translate(text, UPPER, LOWER)))
+    out = out.withColumn("_lowered", F.when(_may_hold_notice(F.col("_plain")), F.translate(text, UPPER, LOWER)))
     out = out.withColumn("_words", F.when(F.col("_lowered").isNotNull(),
                                           F.regexp_extract_all(F.col("_lowered"), F.lit(WORD), F.lit(0)))
                          .otherwise(F.array().cast("array<string>")))
     out = out.withColumn("phrase_places", _phrase_places(F.col("_words")))
-    present = F.filter(_rules_by_keyword(), lambda g: F.contains(F.col("_lowered"), g["keyword"]))
+    # The text with single blanks is the variable of a lambda, so it is computed once and not for each keyword.
+    spaced = F.array(F.regexp_replace("_lowered", BETWEEN_WORDS, " "))
+    present = F.flatten(F.transform(spaced, lambda s: F.filter(_rules_by_keyword(), lambda g: F.contains(s, g["keyword"]))))
     rules = F.flatten(F.transform(present, lambda g: g["rules"]))
     found = F.flatten(F.transform(rules, lambda r: _matches(F.col("_lowered"), r)))
     out = out.withColumn("_found", F.when(F.col("_lowered").isNotNull(), found).otherwise(none))

@@ -29,6 +29,21 @@ def test_containment_keeps_the_exact_licence(save_documents, spark):
     assert (got[7].n_base, got[7].first_word, got[7].last_word) == (3000, 0, 5998)
 
 
+def test_wrapped_notices_give_the_same_labels(save_documents, spark):
+    notices = {
+        "Under the GNU General Public License, version 3.": "gpl,gpl-3.0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Mozilla Public License 2.0": "mpl", "All rights reserved": "proprietary", "CC BY 4.0": "cc-by,cc-by-4.0",
+        "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND": "apache",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee": "isc",
+        "https://creativecommons.org/licenses/by/4.0/": "cc-by-4.0,creative-commons",
+    }
+    gaps = [" ", "\n", "\n * ", "  ", "\r\n# "]
+    texts = [notice.replace(" ", gap) for notice in notices for gap in gaps]
+    got = by_id(license_labels(spark, save_documents(list(enumerate(texts)))))
+    assert [got[i].labels for i in range(len(texts))] == [labels for labels in notices.values() for _ in gaps]
+
+
 def test_phrases_match_brute_force(save_documents, spark):
     texts = ["the GNU\tGeneral-Public  License and gnu general public licenses", "ccc by cc, by the MIT license mit",
              "éapache license apache license", "CC BY CC BY", "cc\nby", "apache-license\x00mit_license", "ccby"]
