@@ -1,8 +1,9 @@
 """Restore words disguised by look-alike characters, spacing and repetition.
 
 A disguised token is read as a noisy copy of plain letters. Every character can
-stand for one or more letters, repeat the letter before it, or be filler; the
-best path through these choices under a character trigram model is the word.
+stand for one or more letters, repeat the letter before it, be filler or part two
+words; the best path through these choices under a character trigram model gives
+the words.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ LOOK_ALIKE, WILDCARD, DROPPED, REPEATED = 1.0, 2.0, 0.5, 0.7
 SPACED = re.compile(r"(?: \S){4,}(?=\s)")
 EDGE = re.compile(r"^[^\w@$!*]+|[^\w$!*]+$|([^\w\s])\1{2,}$|!+$")
 REPEATS = re.compile(r"(.)\1\1")
+# More than three of a character say no more than three; each * can stand for a letter of its own.
+LONG_REPEATS = re.compile(r"([^*])\1{3,}")
+# Amounts, dates and times, or digits standing apart.
+NUMBER = re.compile(r"[+-]?[$€£]?\d+(?:[.,:/'-]\d+)*[$€£%]?|(?:\s*\d)+")
 
 
 def symbol(ch: str) -> int:
@@ -62,28 +67,37 @@ def trigram_costs(words: DataFrame) -> np.ndarray:
 
 
 def decode(token: str, costs: list[list[list[float]]]) -> str:
-    """The likeliest letters behind a token, by Viterbi search over the last two symbols."""
-    paths: dict[tuple[int, int, str], tuple[float, str]] = {(0, 0, ""): (0.0, "")}
-    for ch in token:
+    """The likeliest words behind a token, with blanks between them, by Viterbi search over the last two symbols."""
+    # A path is its cost and its letters, each linked to those before it, so long tokens take time in proportion.
+    paths: dict[tuple[int, int, str], tuple[float, tuple]] = {(0, 0, ""): (0.0, ())}
+    for ch in LONG_REPEATS.sub(r"\1\1\1", token):
         choices = [(ch, 0.0)] if ch.isalpha() else []
         likes = LOOK_ALIKES.get(ch, "")
         choices += [(c, WILDCARD if len(likes) > 2 else LOOK_ALIKE) for c in likes]
-        nexts: dict[tuple[int, int, str], tuple[float, str]] = {}
+        filler = ch in FILLER or not choices
+        nexts: dict[tuple[int, int, str], tuple[float, tuple]] = {}
 
-        def offer(state: tuple[int, int, str], cost: float, word: str) -> None:
+        def offer(state: tuple[int, int, str], cost: float, before: tuple, letter: str) -> None:
             if state not in nexts or cost < nexts[state][0]:
-                nexts[state] = (cost, word)
+                nexts[state] = (cost, (before, letter) if letter else before)
 
         for (a, b, last), (cost, word) in paths.items():
             for c, extra in choices:
                 s = symbol(c)
-                offer((b, s, c), cost + extra + costs[a][b][s], word + c)
+                offer((b, s, c), cost + extra + costs[a][b][s], word, c)
                 if c == last:
-                    offer((a, b, last), cost + REPEATED, word)
-            if ch in FILLER or ch == "*" or not choices:
-                offer((a, b, last), cost + (WILDCARD if ch == "*" else DROPPED), word)
+                    offer((a, b, last), cost + REPEATED, word, "")
+            if filler or ch == "*":
+                offer((a, b, last), cost + (WILDCARD if ch == "*" else DROPPED), word, "")
+            if filler and b:
+                offer((0, 0, ""), cost + DROPPED + costs[a][b][0], word, " ")
         paths = nexts
-    return min((cost + costs[a][b][0], word) for (a, b, _), (cost, word) in paths.items())[1]
+    word = min(((cost + (costs[a][b][0] if b else 0.0), word) for (a, b, _), (cost, word) in paths.items()), key=lambda p: p[0])[1]
+    letters = []
+    while word:
+        word, letter = word
+        letters.append(letter)
+    return "".join(reversed(letters)).strip()
 
 
 class Restorer:
@@ -97,10 +111,7 @@ class Restorer:
         core = EDGE.sub("", EDGE.sub("", token))
         if not core or core.isalpha() and not REPEATS.search(core):
             return core
-        # Numbers, addresses and long strings are no disguised words.
-        if len(core) > 24 or not any(c.isalpha() for c in core) or sum(map(str.isdigit, core)) > 0.7 * len(core):
-            return core
-        return decode(core, self.costs)
+        return core if NUMBER.fullmatch(core) else decode(core, self.costs)
 
     def words(self, text: str) -> set[str]:
         """Distinct restored words of a whole text."""
@@ -111,6 +122,9 @@ class Restorer:
         for new in [t for t in tokens if t not in self.seen]:
             self.seen[new] = self.restore(new)
         words = set(map(self.seen.__getitem__, tokens))
-        words.update(decode(m[0], self.costs) for m in SPACED.finditer(f" {text} ") if len(m[0]) <= 80)
+        words.update(decode(m[0], self.costs) for m in SPACED.finditer(f" {text} ") if not NUMBER.fullmatch(m[0]))
+        for several in [w for w in words if " " in w]:
+            words.remove(several)
+            words.update(several.split())
         words.discard("")
         return words

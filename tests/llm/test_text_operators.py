@@ -140,6 +140,18 @@ def test_disguised_words_are_restored(spark):
         assert restore(disguised) == word
 
 
+def test_disguises_of_any_length_are_restored(spark):
+    # Insults, disguised for the test.
+    plain = spark.createDataFrame([("you are an idiot and a stupid shit asshole beast loser " * 50,)], "text string")
+    restorer = Restorer(trigram_costs(word_counts(plain)))
+    for disguised, words in {"stu" + 20 * "u" + "pid": "stupid", "5h17": "shit", "455h0l3": "asshole", "83@57": "beast",
+                             "y o u i d i o t": "you idiot", " ".join("youareanidiotandstupidloser" * 9): "you are an idiot and stupid loser",
+                             "you.are.an.1d10t.and.stup1d.l0ser": "you are an idiot and stupid loser"}.items():
+        assert set(words.split()) <= restorer.words(disguised), disguised
+    for number in ("1,000.50", "$100", "2020-03-16", "10:30", "455", "50%"):
+        assert restorer.restore(number) == number.strip("%")
+
+
 def test_neighbours_match_brute_force(spark):
     x = np.random.default_rng(2).standard_normal((300, 16)).astype("float32")
     x[5] = x[6] = x[7]
