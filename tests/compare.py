@@ -2,15 +2,31 @@
 
 Rows are normalised (arrays and maps to tuples, dates kept), sorted, paired and
 compared; doubles match within a relative tolerance, everything else exactly.
+The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 """
 
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 from pyspark.sql import DataFrame
 
+TABLES = ("offense_reports", "offense_codes", "training_series", "forecast_records", "tuning_trials")
+
+
+def sf_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    """The test tables of one folder as views under their names."""
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
 
 def _norm(v):
     if v is None:

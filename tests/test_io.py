@@ -142,7 +142,7 @@ def test_forecast_jsonl_round_trip(spark, tmp_path):
 
 
 def test_current_offense_table_upserts(spark, small_dir, tmp_path):
-    from conftest import duck_for
+    from compare import duck_for
     from compare import assert_same
 
     table = str(tmp_path / "offenses")

@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same
-from conftest import duck_for
+from compare import assert_same, duck_for
 from panelcast.plans import panels
 from panelcast.sources.tables import read_offense_codes, read_offense_reports
 from panelcast.streaming import incremental, jobs
