@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import hashlib
 import heapq
-import json
 import os
 import re
 from collections.abc import Iterator
@@ -27,15 +26,19 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.merges import MergeTable, merge_words
 from panelcast.llm.tables import read_text_table
 from panelcast.session import work_dir
 
 # Partitions of the pair records, and how many blocks of documents one task merges.
 RADICES, BLOCKS_AT_ONCE = 32, 256
-BYTES_AT_ONCE, CACHE_ENTRIES = 8_000_000, 500_000
+BYTES_AT_ONCE = 8_000_000
 # Neither tokenizer joins a blank to a character before it, unless that is white space too.
 CUT = re.compile(r"(?<=\S)(?= )")
 DOUBLE = re.compile(r"\s ")
+# Within a stretch, words, the usual punctuation and single line ends never share a token either.
+PARTS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+|[.,;:!?]+|\n(?!\s)")
+STOPS = set(".,;:!?")
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -50,8 +53,13 @@ def unpack(data: bytes, columns: int) -> np.ndarray:
     return np.ascontiguousarray(flat.transpose(0, 2, 1)).view("<i8")[:, :, 0]
 
 
+def spread(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places ``begin .. begin + size - 1`` of each entry, end to end."""
+    return np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)
+
+
 class Aligner:
-    """Tokens of both vocabularies for stretches of text, each worked out once."""
+    """Tokens of both vocabularies for many texts; each distinct part of them is worked out once."""
 
     def __init__(self, byte_bpe: str, pieces: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -59,80 +67,101 @@ class Aligner:
         from tokenizers import Tokenizer
         self.first, self.second = Tokenizer.from_file(byte_bpe), SentencePieceProcessor(model_file=pieces)
         self.first.encode_special_tokens = True
-        # Printable bytes stand for themselves in the vocabulary, the others for code points from 256.
-        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-        others = iter(range(256, 512))
-        byte_of = {chr(b if b in printable else next(others)): b for b in range(256)}
-        with open(byte_bpe, encoding="utf-8") as f:
-            vocabulary = json.load(f)["model"]["vocab"]
-        self.first_bytes = {i: bytes(byte_of[c] for c in t) for t, i in vocabulary.items() if all(c in byte_of for c in t)}
+        self.table = MergeTable(byte_bpe)
+        # Each character of an entry stands for one byte.
+        self.first_size = np.array([len(self.first.id_to_token(i)) for i in range(self.first.get_vocab_size())])
         names = [self.second.id_to_piece(i) for i in range(len(self.second))]
         self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
                              for i, p in enumerate(names)]
+        self.second_size = np.array([len(b) for b in self.second_bytes])
         self.blank = self.second.piece_to_id("▁")
-        if any("▁" in p.lstrip("▁") for p in names):
+        bare = [p.lstrip("▁") for i, p in enumerate(names) if not self.second.is_byte(i)]
+        if any("▁" in p or "\n" in p or (STOPS.intersection(p) and any(map(str.isalpha, p))) for p in bare):
             raise ValueError("pieces that join words can't be aligned word by word")
-        self.known: dict[str, tuple | None] = {}
+        self.ids = max(len(self.first_size), len(names))
+        # An id is followed by a comma, the last of a group on the first side by a bar, on the second by a semicolon.
+        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.ids)]
 
     def stretches(self, text: str) -> list[str]:
         """Cut a text, a blank put before it, where both tokenizers start anew."""
         text = " " + text
         return CUT.split(text) if DOUBLE.search(text) else [" " + w for w in text[1:].split(" ")]
 
-    def learn(self, new: list[str]) -> None:
-        first = [e.ids for e in self.first.encode_batch(new, add_special_tokens=False)]
-        second = self.second.encode([s[1:] for s in new], num_threads=1)
-        for stretch, a, b in zip(new, first, second):
-            self.known[stretch] = self.align(stretch.encode(), a, b or [self.blank])
-
-    def align(self, data: bytes, a: list[int], b: list[int]) -> tuple | None:
-        """Tokens, groups, links, the groups as text and the linked pairs; None where bytes got lost."""
-        a_bytes, b_bytes = [self.first_bytes.get(i, b"") for i in a], [self.second_bytes[i] for i in b]
-        if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
-            return None
-        groups, links = [], []
-        i = j = i_first = j_first = 0
-        a_end, b_end = len(a_bytes[0]), len(b_bytes[0])
-        while True:
-            links.append(a[i] << 32 | b[j])
-            on_a, on_b = a_end <= b_end, b_end <= a_end
-            i, j = i + on_a, j + on_b
-            if on_a and on_b:
-                groups.append(",".join(map(str, a[i_first:i])) + "|" + ",".join(map(str, b[j_first:j])))
-                i_first, j_first = i, j
-                if i == len(a):
-                    return (len(a), len(b), len(groups), len(links)), ";".join(groups), np.array(links, "<i8").tobytes()
-            a_end += len(a_bytes[i]) if on_a else 0
-            b_end += len(b_bytes[j]) if on_b else 0
+    def encode(self, usual: list[str], others: list[str]) -> tuple[np.ndarray, ...]:
+        """Ids and their number for each part, under both vocabularies; none where the second loses bytes."""
+        ids, sizes = merge_words([p.encode() for p in usual], self.table) if usual else (np.zeros(0, np.int64),) * 2
+        more = [e.ids for e in self.first.encode_batch(others, add_special_tokens=False)]
+        first = np.r_[ids, np.fromiter((i for own in more for i in own), np.int64)].astype(np.int64)
+        first_count = np.r_[sizes, np.array([len(own) for own in more], np.int64)].astype(np.int64)
+        parts = usual + others
+        # A blank goes before each text; a part without one is encoded after a line end, which is cut off again.
+        second = self.second.encode([p[1:] if p[0] == " " else "\n" + p for p in parts], num_threads=1)
+        second = [(own or [self.blank]) if p[0] == " " else own[2:] for p, own in zip(parts, second)]
+        if b"".join(self.second_bytes[i] for own in second for i in own) != "".join(parts).encode():
+            lost = [b"".join(map(self.second_bytes.__getitem__, own)) != p.encode() for p, own in zip(parts, second)]
+            second = [[] if gone else own for gone, own in zip(lost, second)]
+            first = first[~np.repeat(lost, first_count)]
+            first_count = np.where(lost, 0, first_count)
+        return (first, first_count, np.fromiter((i for own in second for i in own), np.int64),
+                np.array([len(own) for own in second], np.int64))
+
+    def align(self, usual: list[str], others: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """For each part its numbers of tokens, groups and links and its groups as text; and all linked pairs."""
+        a, n_a, b, n_b = self.encode(usual, others)
+        a_end, b_end = np.cumsum(self.first_size[a]), np.cumsum(self.second_size[b])
+        # Between two neighbouring ends lies one token of each side: that is a link.
+        ends = np.union1d(a_end, b_end)
+        i, j = np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
+        groups = ends[a_end[i] == b_end[j]]
+        part_end = np.r_[0, a_end][np.cumsum(n_a)]
+        n_links, n_groups = (np.diff(np.searchsorted(e, part_end, side="right"), prepend=0) for e in (ends, groups))
+        a_group, b_group = np.searchsorted(groups, a_end), np.searchsorted(groups, b_end)
+        code = np.r_[a + self.ids * (a_end == groups[a_group]), b + 2 * self.ids * (b_end == groups[b_group])]
+        order = np.argsort(np.r_[2 * a_group, 2 * b_group + 1], kind="stable")
+        written = list(map(self.written.__getitem__, code[order].tolist()))
+        last = np.cumsum(n_a + n_b).tolist()
+        texts = ["".join(written[s:e]) for s, e in zip([0, *last], last)]
+        return np.stack([n_a, n_b, n_groups, n_links], axis=1), texts, a[i] << 32 | b[j]
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Counts and digests of each text, and its linked pairs: sorted pair, text and how often."""
-        if len(self.known) > CACHE_ENTRIES:
-            self.known.clear()
         cut = [self.stretches(t) if t else [] for t in texts]
-        distinct = list(set().union(*cut))
-        new = [s for s in distinct if s not in self.known]
-        if new:
-            self.learn(new)
-        lost = {s for s in distinct if self.known[s] is None}
-        if lost:
-            cut = [[] if lost.intersection(stretches) else stretches for stretches in cut]
-            distinct = [s for s in distinct if s not in lost]
-        found = [self.known[s] for s in distinct]
-        number = {s: i for i, s in enumerate(distinct)}
-        at = np.fromiter((number[s] for stretches in cut for s in stretches), np.int64)
-        owner = np.repeat(np.arange(len(texts)), [len(c) for c in cut])
-        counts = np.zeros((len(texts), len(COUNTS)), np.int64)
-        digests = [hashlib.sha256(";".join([self.known[s][1] for s in stretches]).encode()).hexdigest() if stretches else ""
-                   for stretches in cut]
-        if not len(at):
-            return counts, digests, *[np.zeros(0, np.int64)] * 3
-        each = np.array([f[0] for f in found])
-        np.add.at(counts, owner, each[at])
-        pairs, local = np.unique(np.frombuffer(b"".join(f[2] for f in found), "<i8"), return_inverse=True)
-        size, begin = each[at, 3], (np.cumsum(each[:, 3]) - each[:, 3])[at]
-        place = np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)
-        record, times = np.unique(local[place] * len(texts) + np.repeat(owner, size), return_counts=True)
+        number = {s: i for i, s in enumerate(set().union(*cut))}
+        usual: dict[str, int] = {}
+        others: dict[str, int] = {}
+        flat, count = [], []
+        for s in number:
+            own = PARTS.findall(s)
+            if "".join(own) == s:
+                flat += [usual.setdefault(p, len(usual)) for p in own]
+                count.append(len(own))
+            else:
+                flat.append(-1 - others.setdefault(s, len(others)))
+                count.append(1)
+        digests, none = [""] * len(texts), np.zeros(0, np.int64)
+        if not number:
+            return np.zeros((len(texts), len(COUNTS)), np.int64), digests, none, none, none
+        part, count = np.array(flat), np.array(count)
+        part = np.where(part < 0, len(usual) - 1 - part, part)
+        begin = np.cumsum(count) - count
+        each, written, pairs = self.align(list(usual), list(others))
+        flat, ends = part.tolist(), np.cumsum(count).tolist()
+        groups = [written[flat[s]] if e - s == 1 else "".join([written[p] for p in flat[s:e]]) for s, e in zip([0, *ends], ends)]
+        whole = np.logical_and.reduceat(each[part, 0] > 0, begin).tolist()
+        at = [[number[s] for s in stretches] for stretches in cut]
+        if not all(whole):
+            at = [own if all([whole[s] for s in own]) else [] for own in at]
+        for text, own in enumerate(at):
+            if own:
+                digests[text] = hashlib.sha256("".join([groups[s] for s in own])[:-1].encode()).hexdigest()
+        owner = np.repeat(np.arange(len(texts)), [len(own) for own in at])
+        at = np.fromiter((s for own in at for s in own), np.int64)
+        owner, part = np.repeat(owner, count[at]), part[spread(begin[at], count[at])]
+        counts = np.stack([np.bincount(owner, c, len(texts)) for c in each[part].T], axis=1).astype(np.int64)
+        size = each[:, 3]
+        pairs, local = np.unique(pairs, return_inverse=True)
+        place = spread((np.cumsum(size) - size)[part], size[part])
+        record, times = np.unique(local[place] * len(texts) + np.repeat(owner, size[part]), return_counts=True)
         return counts, digests, pairs[record // len(texts)], record % len(texts), times
 
 
