@@ -16,7 +16,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -91,19 +91,19 @@ class Aligner:
         """Ids and their number for each part, under both vocabularies; none where the second loses bytes."""
         ids, sizes = merge_words([p.encode() for p in usual], self.table) if usual else (np.zeros(0, np.int64),) * 2
         more = [e.ids for e in self.first.encode_batch(others, add_special_tokens=False)]
-        first = np.r_[ids, np.fromiter((i for own in more for i in own), np.int64)].astype(np.int64)
+        first = np.r_[ids, np.fromiter(chain.from_iterable(more), np.int64)].astype(np.int64)
         first_count = np.r_[sizes, np.array([len(own) for own in more], np.int64)].astype(np.int64)
         parts = usual + others
         # A blank goes before each text; a part without one is encoded after a line end, which is cut off again.
         second = self.second.encode([p[1:] if p[0] == " " else "\n" + p for p in parts], num_threads=1)
         second = [(own or [self.blank]) if p[0] == " " else own[2:] for p, own in zip(parts, second)]
-        if b"".join(self.second_bytes[i] for own in second for i in own) != "".join(parts).encode():
+        if b"".join(map(self.second_bytes.__getitem__, chain.from_iterable(second))) != "".join(parts).encode():
             lost = [b"".join(map(self.second_bytes.__getitem__, own)) != p.encode() for p, own in zip(parts, second)]
             second = [[] if gone else own for gone, own in zip(lost, second)]
             first = first[~np.repeat(lost, first_count)]
             first_count = np.where(lost, 0, first_count)
-        return (first, first_count, np.fromiter((i for own in second for i in own), np.int64),
-                np.array([len(own) for own in second], np.int64))
+        return (first, first_count, np.fromiter(chain.from_iterable(second), np.int64),
+                np.fromiter(map(len, second), np.int64))
 
     def align(self, usual: list[str], others: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
         """For each part its numbers of tokens, groups and links and its groups as text; and all linked pairs."""
@@ -131,6 +131,10 @@ class Aligner:
         others: dict[str, int] = {}
         flat, count = [], []
         for s in number:
+            if s[1:].isalpha():
+                flat.append(usual.setdefault(s, len(usual)))
+                count.append(1)
+                continue
             own = PARTS.findall(s)
             if "".join(own) == s:
                 flat += [usual.setdefault(p, len(usual)) for p in own]
@@ -148,14 +152,14 @@ class Aligner:
         flat, ends = part.tolist(), np.cumsum(count).tolist()
         groups = [written[flat[s]] if e - s == 1 else "".join([written[p] for p in flat[s:e]]) for s, e in zip([0, *ends], ends)]
         whole = np.logical_and.reduceat(each[part, 0] > 0, begin).tolist()
-        at = [[number[s] for s in stretches] for stretches in cut]
+        at = [list(map(number.__getitem__, stretches)) for stretches in cut]
         if not all(whole):
             at = [own if all([whole[s] for s in own]) else [] for own in at]
         for text, own in enumerate(at):
             if own:
-                digests[text] = hashlib.sha256("".join([groups[s] for s in own])[:-1].encode()).hexdigest()
+                digests[text] = hashlib.sha256("".join(map(groups.__getitem__, own))[:-1].encode()).hexdigest()
         owner = np.repeat(np.arange(len(texts)), [len(own) for own in at])
-        at = np.fromiter((s for own in at for s in own), np.int64)
+        at = np.fromiter(chain.from_iterable(at), np.int64)
         owner, part = np.repeat(owner, count[at]), part[spread(begin[at], count[at])]
         counts = np.stack([np.bincount(owner, c, len(texts)) for c in each[part].T], axis=1).astype(np.int64)
         size = each[:, 3]
