@@ -13,17 +13,20 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.functions.time import add_weeks, calendar_year_week_label
 from panelcast.operators.panel import dense_arrays
-from panelcast.operators.quality import distinct_rows
+from panelcast.operators.quality import distinct_rows, normal_category
 from panelcast.operators.series import count_equal, non_null_count, numbers_from_text, total_double
 from panelcast.plans.panels import (CATEGORY, CUTOFF, PRECINCT, PRECINCT_PANEL_SQL, WEEKLY_PANEL_SQL,
-                                    kept_weekly_counts)
-from panelcast.sources.series_json import write_channels
+                                    kept_weekly_counts, normal_sql)
+from panelcast.session import result_dir
+from panelcast.sources.series_json import read_channels, write_channels
 from panelcast.sources.tables import read_offense_reports, read_training_series_raw
 
 SERIES_KEYS = [CATEGORY, PRECINCT]
+SERIES_KEY_TYPES = [(CATEGORY, T.StringType()), (PRECINCT, T.LongType())]
 HORIZON = 52
 CONTEXT = 155
 
@@ -210,7 +213,7 @@ def baseline_yardsticks(spark: SparkSession, data_dir: str, horizon: int = HORIZ
     L = F.size("train")
     first_l = F.slice("test", 1, L)
     mean_l = F.aggregate(first_l, F.lit(0.0), lambda a, x: a + F.coalesce(x, F.lit(0.0))) / non_null_count(first_l)
-    p = p.select("test", L.alias("L"), F.try_element_at("test", L).alias("last_value"),
+    p = p.select("test", L.alias("L"), F.when(L > 0, F.try_element_at("test", L)).alias("last_value"),
                  F.when(non_null_count(first_l) > 0, mean_l).alias("training_mean"))
     last_pos = F.least(F.col("L") + horizon, F.size("test"))
     pts = p.select("*", F.explode(F.when(last_pos > F.col("L"), F.sequence(F.col("L") + 1, last_pos))).alias("i"))
@@ -261,24 +264,74 @@ def prepare_training_channels(spark: SparkSession, data_dir: str, cutoff: dt.dat
                               output: str | None = None) -> DataFrame:
     """Split the weekly panel at ``cutoff`` and pack each category into train and test target arrays.
 
-    With ``output`` both channels are written as JSON Lines (``output/channel=train``
-    and ``output/channel=test``, one record per series), overwriting.
+    Both channels are written as JSON Lines (``output/channel=train`` and
+    ``output/channel=test``, one record per series), overwriting, and the written copy is
+    returned. By default ``output`` is a new folder under the shared checkpoint folder.
     """
     counts = kept_weekly_counts(read_offense_reports(spark, data_dir)).withColumnRenamed(CATEGORY, "series_id")
     packed = pack_channels(dense_arrays(counts, ["series_id"], "period", "week"), ["series_id"], cutoff)
-    if output:
-        write_channels(packed, output)
-    return packed
+    output = result_dir(spark, "prepare_training_channels", output)
+    write_channels(packed, output)
+    return read_channels(spark, output, [("series_id", T.StringType())])
 
 
 def prepare_precinct_channels(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF,
                               output: str | None = None) -> DataFrame:
-    """Pack the precinct panel into train and test arrays per (category, precinct)."""
+    """Pack the precinct panel into train and test arrays per (category, precinct), written likewise."""
     counts = kept_weekly_counts(read_offense_reports(spark, data_dir), SERIES_KEYS)
     packed = pack_channels(dense_arrays(counts, SERIES_KEYS, "period", "week"), SERIES_KEYS, cutoff)
-    if output:
-        write_channels(packed, output)
-    return packed
+    output = result_dir(spark, "prepare_precinct_channels", output)
+    write_channels(packed, output)
+    return read_channels(spark, output, SERIES_KEY_TYPES)
+
+
+FEATURE_CHANNELS = ("train", "test", "forecast")
+FEATURES = [("cat", T.ArrayType(T.IntegerType())), ("dynamic_feat", T.ArrayType(T.ArrayType(T.IntegerType())))]
+
+
+def category_codes(series: DataFrame, category: str = CATEGORY) -> DataFrame:
+    """Add ``code``: the place, from 0, of the category's normal form among all distinct ones in code-point order.
+
+    The forms travel as one row, which holds one text per category whatever the number of series.
+    """
+    forms = series.select(normal_category(category).alias("_form")).agg(F.array_sort(F.collect_set("_form")).alias("_forms"))
+    place = F.array_position("_forms", normal_category(category)) - 1
+    return series.crossJoin(F.broadcast(forms)).withColumn("code", place.cast("int")).drop("_forms")
+
+
+def pack_feature_channels(arrays: DataFrame, cutoff: dt.date, horizon: int) -> DataFrame:
+    """Packed dense arrays -> 'train', 'test' and 'forecast' rows with ``cat`` and ``dynamic_feat``.
+
+    ``dynamic_feat`` holds the month and the year of each week. In 'forecast' it runs on for
+    ``horizon`` weeks past the target, so the weeks to forecast have their features too.
+    """
+    weeks = F.size("periods")
+    before = F.size(F.filter("periods", lambda d: d < F.lit(cutoff)))
+    ahead = F.sequence(F.lit(0), F.size("periods") + horizon - 1)
+    coded = category_codes(arrays).withColumn("_weeks", F.transform(ahead, lambda i: add_weeks(F.col("start"), i)))
+    each = coded.select("*", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("channel"), n.alias("n"), m.alias("m"))
+        for c, n, m in zip(FEATURE_CHANNELS, (before, weeks, weeks), (before, weeks, weeks + horizon))])).alias("_c"))
+    calendar = F.slice("_weeks", 1, F.col("_c.m"))
+    return each.where("_c.n > 0").select(
+        "_c.channel", *SERIES_KEYS, "start",
+        F.transform(F.slice("values", 1, F.col("_c.n")), lambda v: v.cast("double")).alias("target"),
+        F.array("code").alias("cat"),
+        F.array(F.transform(calendar, F.month), F.transform(calendar, F.year)).alias("dynamic_feat"))
+
+
+def prepare_feature_channels(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF, horizon: int = HORIZON,
+                             output: str | None = None) -> DataFrame:
+    """Pack the precinct panel with a category code and calendar features per series.
+
+    Each channel is written as JSON Lines under ``output/channel=<name>``, overwriting, and
+    the written copy is returned. By default ``output`` is a new folder under the shared checkpoint folder.
+    """
+    counts = kept_weekly_counts(read_offense_reports(spark, data_dir), SERIES_KEYS)
+    packed = pack_feature_channels(dense_arrays(counts, SERIES_KEYS, "period", "week"), cutoff, horizon)
+    output = result_dir(spark, "prepare_feature_channels", output)
+    write_channels(packed, output, channels=FEATURE_CHANNELS)
+    return read_channels(spark, output, SERIES_KEY_TYPES, FEATURE_CHANNELS, FEATURES)
 
 
 def _channels_sql(panel_sql: str, keys: str) -> str:
@@ -294,3 +347,19 @@ SELECT channel, {keys}, b.start, target FROM c, b
 
 PREPARE_TRAINING_CHANNELS_SQL = _channels_sql(WEEKLY_PANEL_SQL, "series_id")
 PREPARE_PRECINCT_CHANNELS_SQL = _channels_sql(PRECINCT_PANEL_SQL, "offense_category_id, precinct_id")
+
+PREPARE_FEATURE_CHANNELS_SQL = f"""
+WITH p AS ({PRECINCT_PANEL_SQL}), b AS (SELECT min(period) AS start, max(period) AS last FROM p),
+n AS (SELECT *, {normal_sql('offense_category_id')} AS form FROM p),
+k AS (SELECT form, (row_number() OVER (ORDER BY form) - 1)::INTEGER AS code FROM (SELECT DISTINCT form FROM n)),
+h AS (SELECT unnest(['train', 'test', 'forecast']) AS channel),
+w AS (SELECT channel, CAST(unnest(generate_series(start, CASE WHEN channel = 'forecast' THEN last + INTERVAL 364 DAY ELSE last END,
+                                                  INTERVAL 7 DAY)) AS DATE) AS week FROM h, b),
+f AS (SELECT channel, [list(month(week)::INTEGER ORDER BY week), list(year(week)::INTEGER ORDER BY week)] AS dynamic_feat
+      FROM w WHERE channel <> 'train' OR week < DATE '2019-12-30' GROUP BY channel),
+c AS (SELECT channel, offense_category_id, precinct_id, any_value(form) AS form,
+             list(CAST(target AS DOUBLE) ORDER BY period) AS target
+      FROM n, h WHERE channel <> 'train' OR period < DATE '2019-12-30' GROUP BY ALL)
+SELECT channel, offense_category_id, precinct_id, b.start, target, [code] AS cat, dynamic_feat
+FROM c JOIN k USING (form) JOIN f USING (channel), b
+"""

@@ -21,7 +21,8 @@ from panelcast.operators.panel import dense_arrays, observed_panel
 from panelcast.plans.panels import (CATEGORY, CUTOFF, PRECINCT, PRECINCT_PANEL_SQL, WEEKLY_PANEL_SQL,
                                     kept_weekly_counts, year_week_counts)
 from panelcast.plans.profiles import weekly_arrays
-from panelcast.sources.panel_csv import write_csv
+from panelcast.session import result_dir
+from panelcast.sources.panel_csv import read_csv, write_csv
 from panelcast.sources.tables import QUANTILE_LEVELS, read_forecast_records, read_offense_reports
 
 SERIES_KEYS = [CATEGORY, PRECINCT]
@@ -141,17 +142,22 @@ FROM g GROUP BY model_name
 """
 
 
+def median_report(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    long = unpack_level(lines(spark, data_dir).where(F.col(MODEL) == model), SERIES_KEYS, "0.5")
+    return report_rows(precinct_arrays(spark, data_dir), series_forecast_maps(long, SERIES_KEYS), SERIES_KEYS)
+
+
 def forecast_report(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL,
                     output: str | None = None) -> DataFrame:
     """Every precinct panel row with ``model``'s median forecast for that week (null where none).
 
-    With ``output`` the report is written as headered CSV, overwriting.
+    The report is written as headered CSV to ``output`` (by default a new folder under
+    the shared checkpoint folder), overwriting, and the written copy is returned.
     """
-    long = unpack_level(lines(spark, data_dir).where(F.col(MODEL) == model), SERIES_KEYS, "0.5")
-    report = report_rows(precinct_arrays(spark, data_dir), series_forecast_maps(long, SERIES_KEYS), SERIES_KEYS)
-    if output:
-        write_csv(report, output)
-    return report
+    output = result_dir(spark, "forecast_report", output)
+    write_csv(median_report(spark, data_dir, model), output)
+    return read_csv(spark, output, "offense_category_id string, precinct_id bigint, period date, target bigint, "
+                                   "predicted double")
 
 
 # DuckDB: the median forecasts of one model, averaged over distinct lines per series and week.
@@ -173,7 +179,7 @@ FROM ({PRECINCT_PANEL_SQL}) a LEFT JOIN ({MEDIAN_SQL}) f
 
 def scored_weeks(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
     """The forecast report rows that carry a prediction."""
-    return forecast_report(spark, data_dir, model).where(F.col("predicted").isNotNull())
+    return median_report(spark, data_dir, model).where(F.col("predicted").isNotNull())
 
 
 SCORED_WEEKS_SQL = f"SELECT * FROM ({FORECAST_REPORT_SQL}) WHERE predicted IS NOT NULL"
@@ -190,9 +196,10 @@ def forecast_report_reference_labels(spark: SparkSession, data_dir: str, model:
 
     Actuals are counted per label with only observed labels as the spine; element
     ``k`` of the median path is dated ``2020-01-01 + 7 (k - 1)`` for ``k`` up to the
-    shorter of the path and 54 ticks, and matched to actuals by its label. With
-    ``output`` the report is written as headered CSV, overwriting.
+    shorter of the path and 54 ticks, and matched to actuals by its label. The report
+    is written as headered CSV like ``forecast_report``'s.
     """
+    output = result_dir(spark, "forecast_report_reference_labels", output)
     counts = year_week_counts(read_offense_reports(spark, data_dir), SERIES_KEYS)
     actuals = observed_panel(counts, SERIES_KEYS, "year_week")
     ls = lines(spark, data_dir).where(F.col(MODEL) == model)
@@ -202,9 +209,9 @@ def forecast_report_reference_labels(spark: SparkSession, data_dir: str, model:
          .agg(F.avg("predicted").alias("predicted"), F.min("week_of").alias("week_of")))
     report = actuals.join(f, [*SERIES_KEYS, "year_week"], "left").select(
         *SERIES_KEYS, "year_week", "target", "predicted", "week_of")
-    if output:
-        write_csv(report, output)
-    return report
+    write_csv(report, output)
+    return read_csv(spark, output, "offense_category_id string, precinct_id bigint, year_week string, target bigint, "
+                                   "predicted double, week_of date")
 
 
 YEAR_WEEK_REPORT_SQL = f"""

@@ -23,13 +23,15 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from panelcast import __version__
+from panelcast.functions.time import add_weeks
+from panelcast.operators.forecasts import BAND_NAMES
 from panelcast.operators.model import (ForecastSettings, GlobalCountModel, dispersion_column, examples, feature_names,
                                        fit, forecast_windows)
-from panelcast.plans.channels import SERIES_KEYS, channel, pack_channels, windows_from
+from panelcast.plans.channels import SERIES_KEY_TYPES, SERIES_KEYS, channel, pack_channels, windows_from
 from panelcast.plans.panels import CUTOFF, kept_weekly_counts, weekly_panel
 from panelcast.operators.panel import dense_arrays
-from panelcast.session import checkpoint_root, work_dir
-from panelcast.sources.forecast_json import write_forecast_jsonl
+from panelcast.session import checkpoint_root, result_dir, work_dir
+from panelcast.sources.forecast_json import read_forecast_jsonl, write_forecast_jsonl
 from panelcast.sources.series_json import read_channel, write_channels
 from panelcast.sources.tables import read_offense_reports
 
@@ -217,21 +219,30 @@ def _search_folder(spark: SparkSession, job: str, *parts) -> str:
     return f"{checkpoint_root(spark)}/{job}-{digest}"
 
 
-def tune_forecaster(spark: SparkSession, data_dir: str, n_trials: int = 8, parallel: int = 2, seed: int = 7,
-                    work: str | None = None) -> DataFrame:
-    """Search forecaster settings: fit on every train array, score on the 52 test weeks after it.
+def tuned_search(spark: SparkSession, data_dir: str, n_trials: int, parallel: int, seed: int,
+                 work: str | None) -> tuple[DataFrame, str]:
+    """Run or resume a search; returns its trials and the folder that holds them and their models.
 
-    One row per trial: ``trial_id``, ``params`` (setting name to text value) and
-    ``rmse``. Without ``work`` the search keeps its state in a folder under the
-    shared checkpoint storage named after the library version, a fingerprint of the
-    series and the drawn settings: the same search resumes, and changed data starts a new one.
+    Without ``work`` that is a folder under the shared checkpoint storage named after the
+    library version, a fingerprint of the series and the drawn settings: the same
+    search resumes, and changed data starts a new one.
     """
     settings = draw_trials(n_trials, seed)
     train = channel(spark, data_dir, "train")
     test = channel(spark, data_dir, "test")
     work = work or _search_folder(spark, "tune_forecaster", __version__, _fingerprint(train), _fingerprint(test),
                                   *[sorted(s.params().items()) for s in settings])
-    return run_trials(spark, train, test, settings, work, parallel)
+    return run_trials(spark, train, test, settings, work, parallel), work
+
+
+def tune_forecaster(spark: SparkSession, data_dir: str, n_trials: int = 8, parallel: int = 2, seed: int = 7,
+                    work: str | None = None) -> DataFrame:
+    """Search forecaster settings: fit on every train array, score on the 52 test weeks after it.
+
+    One row per trial: ``trial_id``, ``params`` (setting name to text value) and
+    ``rmse``. See ``tuned_search`` for where the search keeps its state.
+    """
+    return tuned_search(spark, data_dir, n_trials, parallel, seed, work)[0]
 
 
 def best_settings(trials: DataFrame) -> tuple[int, dict]:
@@ -270,17 +281,25 @@ def batch_forecast(spark: SparkSession, data_dir: str, model_path: str | None =
 
     The model is loaded from ``model_path``; without one, a model is fitted on
     the train channel, saved under the shared checkpoint storage and loaded back.
-    With ``output`` one JSON line per series (keys, start and a quantiles object)
-    is written there, overwriting.
+    One JSON line per series (keys, start and a quantiles object) is written to ``output``
+    (by default a new folder under the shared checkpoint folder), overwriting; the
+    returned rows are read back from there.
     """
     if model_path is None:
         model_path = f"{work_dir(spark, 'batch_forecast')}/model"
         fit_series(channel(spark, data_dir, "train"), ForecastSettings()).save(spark, model_path)
     model = GlobalCountModel.load(spark, model_path)
-    rows = forecast_series(model, channel(spark, data_dir, "test"))
-    if output:
-        write_forecast_jsonl(forecast_rows_to_lines(rows), output)
-    return rows
+    output = result_dir(spark, "batch_forecast", output)
+    write_forecast_jsonl(forecast_rows_to_lines(forecast_series(model, channel(spark, data_dir, "test"))), output)
+    return forecast_lines_to_rows(read_forecast_jsonl(spark, output, SERIES_KEY_TYPES))
+
+
+def forecast_lines_to_rows(lines: DataFrame) -> DataFrame:
+    """Forecast lines -> one row per series and step, the reverse of ``forecast_rows_to_lines``."""
+    paths = F.arrays_zip(*[F.try_element_at("quantiles", F.lit(lv)).alias(name) for lv, name in BAND_NAMES.items()])
+    return lines.select(*SERIES_KEYS, "start", F.posexplode(paths).alias("at", "q")).select(
+        *SERIES_KEYS, (F.col("at") + 1).alias("step"), add_weeks("start", F.col("at")).alias("period"),
+        *[F.col(f"q.{name}").alias(name) for name in BAND_NAMES.values()])
 
 
 def end_to_end_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF, n_trials: int = 8,

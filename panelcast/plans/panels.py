@@ -1,8 +1,8 @@
 """Count panels built from the raw report feed.
 
 Each job is a function of ``(spark, data_dir)`` that reads the tables it needs
-from ``data_dir`` and returns a lazily planned DataFrame; jobs that publish
-their result also take an ``output`` path and write it, overwriting.
+from ``data_dir`` and returns a DataFrame; jobs that publish their result write it
+to ``output``, overwriting, and return the written copy.
 
 A report row is *kept* when its ``reported_date`` text holds a valid time in one
 of the two accepted forms and its series key is not null. ``target`` counts kept
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from panelcast.functions.time import monday_of, month_label, month_start, calendar_year_week_label, year_start
 from panelcast.operators.panel import count_by_period, dense_panel, kept_reports, observed_panel
 from panelcast.operators.quality import latest_versions
-from panelcast.sources.panel_csv import read_panel_csv, write_panel_csv
+from panelcast.session import result_dir
+from panelcast.sources.panel_csv import read_csv, read_panel_csv, write_csv, write_panel_csv
 from panelcast.sources.tables import read_offense_reports
 
 CATEGORY = "offense_category_id"
@@ -37,6 +38,11 @@ REPORTED_AT_SQL = (
 )
 
 
+def normal_sql(text: str) -> str:
+    """DuckDB: the normal form of a category text, without surrounding white space, in lower case, '-' as '_'."""
+    return f"replace(lower(trim({text}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), '-', '_')"
+
+
 def kept_weekly_counts(reports: DataFrame, keys=(CATEGORY,)) -> DataFrame:
     """Sparse weekly counts per series over kept rows (period = Monday of the report date)."""
     kept = kept_reports(reports, keys, require_time=False).withColumn("period", monday_of("reported_at"))
@@ -57,14 +63,13 @@ def build_weekly_panel(spark: SparkSession, data_dir: str, output: str | None =
     """Dense weekly count panel per offense category, empty weeks 0.
 
     One row per category among kept rows and per Monday from the earliest to the
-    latest week of all kept rows. With ``output`` the panel is also written there
-    as headered CSV, overwriting, and the written copy is returned.
+    latest week of all kept rows. The panel is written as headered CSV to ``output``
+    (by default a new folder under the shared checkpoint folder), overwriting, and
+    the written copy is returned.
     """
-    panel = weekly_panel(spark, data_dir)
-    if output:
-        write_panel_csv(panel, output)
-        return read_panel_csv(spark, output)
-    return panel
+    output = result_dir(spark, "build_weekly_panel", output)
+    write_panel_csv(weekly_panel(spark, data_dir), output)
+    return read_panel_csv(spark, output)
 
 
 WEEKLY_PANEL_SQL = f"""
@@ -94,14 +99,12 @@ def precinct_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def precinct_category_panel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Dense weekly count panel per (offense category, precinct), the grain forecasts use.
 
-    With ``output`` the panel is written there as Parquet, overwriting, and the
-    written table is returned.
+    The panel is written as Parquet to ``output`` (by default a new folder under the
+    shared checkpoint folder), overwriting, and the written table is returned.
     """
-    panel = precinct_panel(spark, data_dir)
-    if output:
-        panel.write.mode("overwrite").parquet(output)
-        return spark.read.parquet(output)
-    return panel
+    output = result_dir(spark, "precinct_category_panel", output)
+    precinct_panel(spark, data_dir).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
 
 
 PRECINCT_PANEL_SQL = f"""
@@ -246,14 +249,13 @@ def build_reference_week_panel(spark: SparkSession, data_dir: str, output: str |
     """Weekly panel keyed by calendar-year plus ISO-week labels, spine = labels observed anywhere.
 
     Labels order as text, so '2016-53' (the first days of January 2016) sorts
-    after '2016-52'. With ``output`` the panel is written as headered CSV, overwriting.
+    after '2016-52'. The panel is written as headered CSV to ``output`` (by default a
+    new folder under the shared checkpoint folder), overwriting, and the written copy is returned.
     """
+    output = result_dir(spark, "build_reference_week_panel", output)
     counts = year_week_counts(read_offense_reports(spark, data_dir)).withColumnRenamed(CATEGORY, "series_id")
-    panel = observed_panel(counts, ["series_id"], "year_week")
-    if output:
-        panel.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False) \
-            .option("ignoreTrailingWhiteSpace", False).csv(output)
-    return panel
+    write_csv(observed_panel(counts, ["series_id"], "year_week"), output)
+    return read_csv(spark, output, "series_id string, year_week string, target bigint")
 
 
 YEAR_WEEK_PANEL_SQL = f"""

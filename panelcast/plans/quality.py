@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.functions.time import parse_report_time
 from panelcast.operators.quality import distinct_rows, latest_versions, normal_category, with_reasons
 from panelcast.operators.sizing import broadcast_if_small
 from panelcast.plans.panels import CURRENT_OFFENSES_SQL, REPORTED_AT_SQL
+from panelcast.session import result_dir
 from panelcast.sources.tables import read_offense_codes, read_offense_reports
 
 
@@ -56,15 +58,16 @@ def validated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantined report rows: ``incident_id, offense_id, ingested_at, reasons`` for rows failing a check.
 
-    With ``output`` the feed is written in one pass as two tables,
-    ``output/table=clean`` (rows with no reason, all columns) and
-    ``output/table=quarantine`` (failing rows with their reasons), overwriting.
+    The feed is written in one pass as two tables, ``output/table=clean`` (rows with no
+    reason, all columns) and ``output/table=quarantine`` (failing rows with their
+    reasons), overwriting. By default ``output`` is a new folder under the shared checkpoint folder.
     """
+    output = result_dir(spark, "validate_reports", output)
     v = validated_reports(spark, data_dir)
-    if output:
-        (v.withColumn("table", F.when(F.size("reasons") == 0, "clean").otherwise("quarantine"))
-         .write.mode("overwrite").partitionBy("table").parquet(output))
-    return v.where(F.size("reasons") > 0).select("incident_id", "offense_id", "ingested_at", "reasons")
+    (v.withColumn("table", F.when(F.size("reasons") == 0, "clean").otherwise("quarantine"))
+     .write.mode("overwrite").partitionBy("table").parquet(output))
+    written = spark.read.schema(T.StructType([*v.schema, T.StructField("table", T.StringType())])).parquet(output)
+    return written.where(F.col("table") == "quarantine").select("incident_id", "offense_id", "ingested_at", "reasons")
 
 
 VALIDATE_REPORTS_SQL = f"""
@@ -97,14 +100,13 @@ DEDUPLICATE_REPORTS_SQL = "SELECT DISTINCT * FROM offense_reports"
 def current_offenses(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The current version of every offense: greatest ``ingested_at``, ties to the greatest row.
 
-    With ``table`` the feed is merged into that stored offense table (new
-    offense ids inserted, older versions replaced) and the merged table is returned.
+    The feed is merged into the stored offense table ``table`` (new offense ids
+    inserted, older versions replaced; by default a new table under the shared
+    checkpoint folder) and the merged table is returned.
     """
-    reports = read_offense_reports(spark, data_dir)
-    if table:
-        upsert_current(spark, table, reports)
-        return read_current(spark, table)
-    return latest_versions(reports, "offense_id", "ingested_at")
+    table = result_dir(spark, "current_offenses", table)
+    upsert_current(spark, table, read_offense_reports(spark, data_dir))
+    return read_current(spark, table)
 
 
 def _latest_version(spark: SparkSession, table: str) -> int | None:

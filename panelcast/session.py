@@ -75,3 +75,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def result_dir(spark: SparkSession, job: str, output: str | None) -> str:
+    """Where ``job`` writes its result: ``output``, or a fresh folder under the shared checkpoint folder."""
+    return output or f"{work_dir(spark, job)}/result"

@@ -50,7 +50,7 @@ def run(query_builder, checkpoint: str, sink: Callable[[DataFrame, int], None],
     q.awaitTermination()
 
 
-def _kept(stream: DataFrame) -> DataFrame:
+def kept_stream(stream: DataFrame) -> DataFrame:
     t = stream.withColumn("reported_at", parse_report_time("reported_date"))
     return t.where(F.col("reported_at").isNotNull() & F.col("offense_category_id").isNotNull())
 
@@ -62,7 +62,7 @@ COUNT_COLUMNS = ["series_id", "period", "target"]
 
 def weekly_counts_query(stream: DataFrame) -> DataFrame:
     """Running count per (category, Monday week); emits the changed weeks with their new totals."""
-    k = _kept(stream).select(F.col("offense_category_id").alias("series_id"),
+    k = kept_stream(stream).select(F.col("offense_category_id").alias("series_id"),
                              monday_of("reported_at").alias("period"), "offense_id")
     return k.groupBy("series_id", "period").agg(F.count("offense_id").alias("target"))
 
@@ -104,7 +104,7 @@ def windowed_counts_query(stream: DataFrame, delay: str = "14 days") -> DataFram
     whose week closed more than ``delay`` before the latest report seen is
     dropped; state for closed weeks is released, so memory stays bounded.
     """
-    k = _kept(stream).withColumn("event_time", as_instant("reported_at"))
+    k = kept_stream(stream).withColumn("event_time", as_instant("reported_at"))
     w = (k.withWatermark("event_time", delay)
          .groupBy(F.col("offense_category_id").alias("series_id"),
                   F.window("event_time", "7 days", "7 days", "4 days").alias("w"))

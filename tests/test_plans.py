@@ -46,7 +46,7 @@ def test_detects_an_unpartitioned_window(spark):
 def test_panel_scan_reads_only_needed_columns(spark, small_dir):
     from panelcast.plans import panels
 
-    df = panels.precinct_category_panel(spark, small_dir)
+    df = panels.precinct_panel(spark, small_dir)
     text = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     scans = re.findall(r"ReadSchema: (struct<[^\n]*>)", text)
