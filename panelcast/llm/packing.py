@@ -10,6 +10,7 @@ number of windows rises and the batch is shared out again.
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -26,6 +27,7 @@ from panelcast.llm.tables import read_text_table
 END_OF_DOCUMENT = 1
 CACHE_ENTRIES = 1_000_000
 DOCS_AT_ONCE = 1024
+SPARE_STEP = 1 / 256
 # Strings for which a text may not be cut at white space as Python sees it.
 WHOLE = re.compile("[\x1c-\x1f]|<[|]")
 # Letters and punctuation are never in one token, so "The," is "the" and ",".
@@ -99,9 +101,12 @@ def difference_windows(lengths: list[int], windows: int) -> list[tuple[int, list
     return heap[0][2] if heap else []
 
 
-def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:
-    """Windows of items, each at most ``capacity`` in total; no item exceeds it."""
-    windows = max(1, -(-sum(lengths) // capacity))
+def pack_lengths(lengths: list[int], capacity: int, spare: float = 0.0) -> list[list[int]]:
+    """Windows of items, each at most ``capacity`` in total; no item exceeds it.
+
+    The first try takes the fewest windows that could do, and the part ``spare`` of them more.
+    """
+    windows = max(1, math.ceil(sum(lengths) / capacity * (1 + spare)))
     while True:
         shared = difference_windows(lengths, windows)
         if not shared or shared[0][0] <= capacity:
@@ -126,7 +131,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, batch:
         tokenize = _TOKENIZERS.get(tokenizer) or _TOKENIZERS.setdefault(tokenizer, WordTokenizer(tokenizer))
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         first = TaskContext.get().partitionId() << 32
-        made, rows, waiting = 0, [], []
+        made, rows, waiting, spare = 0, [], [], 0.0
 
         def place(pieces: list[tuple]) -> None:
             nonlocal made
@@ -136,6 +141,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, batch:
                 offset += len(ids) // 4
             made += 1
 
+        def share_out() -> None:
+            nonlocal spare
+            lengths = [len(p[3]) // 4 for p in waiting]
+            shared = pack_lengths(lengths, capacity, spare)
+            for window in shared:
+                place([waiting[i] for i in window])
+            # The next batch starts just below what this one needed, so it seldom has to be shared out often.
+            spare = max(0.0, len(shared) * capacity / max(1, sum(lengths)) - 1 - SPARE_STEP)
+            waiting.clear()
+
         def flush() -> pa.RecordBatch:
             out = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
             rows.clear()
@@ -154,13 +169,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, batch:
                     if total > whole:
                         waiting.append((doc, whole, total, ids[4 * whole:]))
                 if len(waiting) >= batch:
-                    for window in pack_lengths([len(p[3]) // 4 for p in waiting], capacity):
-                        place([waiting[i] for i in window])
-                    waiting = []
+                    share_out()
                 if len(rows) >= batch:
                     yield flush()
-        for window in pack_lengths([len(p[3]) // 4 for p in waiting], capacity):
-            place([waiting[i] for i in window])
+        share_out()
         if rows:
             yield flush()
 
