@@ -99,20 +99,23 @@ def known_before(series: DataFrame, cutoff: dt.date) -> DataFrame:
     return series.where(weeks > 0).withColumn("target", F.slice("target", 1, weeks))
 
 
+def forecast_from(series: DataFrame, cutoff: dt.date, settings: ForecastSettings) -> DataFrame:
+    """Fit a new model on all weeks before ``cutoff`` and forecast the series that go on after it."""
+    model = fit_series(known_before(series, cutoff), settings)
+    going_on = series.where(add_weeks("start", F.size("target")) > F.lit(cutoff))
+    return forecast_series(model, known_before(going_on, cutoff))
+
+
 def backtest_at(series: DataFrame, cutoff: dt.date, settings: ForecastSettings) -> DataFrame:
     """Errors of a model fitted on the weeks before ``cutoff`` and of the value a year earlier, over the same weeks.
 
     A week of a series counts if it and the week 364 days before are known. One row, or none without such weeks.
     """
-    past = known_before(series, cutoff)
-    if past.limit(1).count() == 0:
+    if known_before(series, cutoff).limit(1).count() == 0:
         return series.sparkSession.createDataFrame([], "cutoff date, points long, model_rmse double, naive_rmse double")
-    # Only series that go on after the cutoff have anything to compare, and these end right before it.
-    going_on = series.where(add_weeks("start", F.size("target")) > F.lit(cutoff))
-    forecasts = forecast_series(fit_series(past, settings), known_before(going_on, cutoff))
     at = (F.datediff("period", "start") / 7).cast("int") + 1
     value = lambda place: F.when((place >= 1) & (place <= F.size("target")), F.try_element_at("target", place))
-    points = (forecasts.join(going_on, SERIES_KEYS)
+    points = (forecast_from(series, cutoff, settings).join(series, SERIES_KEYS)
               .select("q50", value(at).alias("actual"), value(at - 52).alias("naive"))
               .where("actual is not null and naive is not null"))
     rmse = lambda c: F.sqrt(F.avg((F.col(c) - F.col("actual")) * (F.col(c) - F.col("actual"))))
