@@ -69,7 +69,9 @@ def passages(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     at = np.arange(size.sum()) + np.repeat(first - begin, size)
     places = np.add.reduceat(run[at] == np.repeat(least[first], size), begin, dtype=np.int64)
     text = owner[first]
-    return text, first - (np.cumsum(count) - count)[text], windows, least[first].view(np.int64), places
+    # 48 bits tell passages apart well enough to bring them together, and take less room in a shuffle.
+    key = (least[first] >> np.uint64(16)).view(np.int64)
+    return text, first - (np.cumsum(count) - count)[text], windows, key, places
 
 
 def _find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
