@@ -22,6 +22,16 @@ def test_quantiles_of_large_means_match_sampling():
     assert np.allclose(got, np.quantile(drawn, [0.1, 0.5, 0.9]), rtol=0.002)
 
 
+@pytest.mark.parametrize("mu, alpha", [(1e6, 0.0075), (1e6, 1e-5), (1e6, 1e-12), (1e6, 3.0), (1e5, 0.02), (0.01, 5.0)])
+def test_quantiles_are_exact_for_counts_of_any_size(mu, alpha):
+    # Every probability from the one before, summed without steps.
+    r, last = 1 / alpha, int(mu + 5 * np.sqrt(mu + alpha * mu * mu)) + 5
+    k = np.arange(1, last, dtype=np.longdouble)
+    log_p = np.cumsum(np.log((k - 1 + r) / k * (mu / (r + np.longdouble(mu))))) - r * np.log1p(np.longdouble(mu) / r)
+    cdf = np.cumsum(np.exp(np.r_[-r * np.log1p(np.longdouble(mu) / r), log_p]))
+    assert count_quantiles(np.array([mu]), np.array([alpha]))[0].tolist() == [np.argmax(cdf >= lv) for lv in (0.1, 0.5, 0.9)]
+
+
 def test_report_time_needs_one_or_two_digits(spark):
     rows = [("6/15/2016 11:31:00 PM",), ("006/15/2016 11:31:00 PM",), ("2016-06-15 23:31:00",)]
     got = [r[0] for r in spark.createDataFrame(rows, "t string").select(parse_report_time("t")).collect()]
