@@ -1,7 +1,7 @@
 """Find benchmark passages in training documents, edited copies included.
 
-Passages that share enough pairs of neighbouring words with a benchmark item are
-aligned with it by Smith-Waterman over words. How many pairs an alignment of a
+Passages that share enough rare pairs of neighbouring words with a benchmark item
+are aligned with it by Smith-Waterman over words. How many pairs an alignment of a
 given score must share follows from the score, so no copy is missed. Items of a
 few words count only where they stand exactly.
 """
@@ -27,24 +27,28 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 COPY_AT = 0.6
 # Benchmark items are sent to the executors in blocks of about this many.
 ITEMS_AT_ONCE = 20_000
+# Pairs of words that more items hold than this are common; they seed an item only where it needs them.
+COMMON = 10
 CHARS_AT_ONCE = 250_000
 
 
 @dataclass
 class Items:
-    """A block of benchmark items: word hashes of each, which items hold each pair of words, and short items."""
+    """A block of benchmark items: word hashes of each, which items each pair of words seeds, and short items."""
 
     ids: list[int]
     words: list[np.ndarray]
     pairs: np.ndarray
-    # The items that hold pair i are owners[starts[i]:starts[i + 1]].
+    # Pair i seeds the items owners[starts[i]:starts[i + 1]].
     starts: np.ndarray
     owners: np.ndarray
+    # How many places of each item its common pairs, left out as seeds, take up.
+    unseeded: np.ndarray
     # By number of words: the hash of all words, and the ids of the items.
     short: dict[int, dict[int, list[int]]]
 
     @staticmethod
-    def build(rows: list[tuple[int, str]]) -> Items:
+    def build(rows: list[tuple[int, str]], copy_at: float) -> Items:
         ids, words, short = [], [], {}
         for item, text in rows:
             hashes, _ = hash_words([text.lower().encode()], PUNCTUATION)
@@ -53,12 +57,22 @@ class Items:
                 words.append(hashes)
             elif len(hashes):
                 short.setdefault(len(hashes), {}).setdefault(int(_runs(hashes, len(hashes))[0]), []).append(item)
-        held = [np.unique(_runs(w, 2)) for w in words]
+        held = [np.unique(_runs(w, 2), return_counts=True) for w in words]
+        known, holders = np.unique(np.concatenate([np.zeros(0, np.uint64), *(h for h, _ in held)]), return_counts=True)
+        # The commonest pairs go, up to half of the places that an alignment must share.
+        unseeded = np.zeros(len(words), np.int64)
+        for i, (pairs, places) in enumerate(held):
+            many = holders[np.searchsorted(known, pairs)]
+            order = np.argsort(-many, kind="stable")
+            taken = np.cumsum(places[order])
+            gone = (many[order] > COMMON) & (taken <= pairs_needed(len(words[i]), copy_at) // 2)
+            unseeded[i] = taken[gone].max(initial=0)
+            held[i] = np.sort(pairs[order[~gone]])
         owners = np.repeat(np.arange(len(words)), [len(h) for h in held])
         every = np.concatenate([np.zeros(0, np.uint64), *held])
         order = np.argsort(every, kind="stable")
         pairs, starts = np.unique(every[order], return_index=True)
-        return Items(ids, words, pairs, np.r_[starts, len(every)], owners[order], short)
+        return Items(ids, words, pairs, np.r_[starts, len(every)], owners[order], unseeded, short)
 
     def exact(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int]]:
         """Text and id of every short item that stands in a text."""
@@ -74,10 +88,11 @@ class Items:
 
         With m of an item's n words matched and e words changed, added or left out, the
         score is 2m - e, and at least m - e - 1 matched pairs stay whole. A score of
-        2n * copy_at thus needs (2 * copy_at - 1) * n - 1 pairs within n + 2n * (1 - copy_at) words.
+        2n * copy_at thus needs (2 * copy_at - 1) * n - 1 pairs within n + 2n * (1 - copy_at) words,
+        less those places whose pairs are too common to be seeds.
         """
         length = np.array([len(w) for w in self.words], np.int64)
-        need = np.maximum(1, np.ceil((2 * copy_at - 1) * length - 1 - 1e-9)).astype(np.int64)
+        need = pairs_needed(length, copy_at) - self.unseeded
         span = length + np.floor(2 * (1 - copy_at) * length + 1e-9).astype(np.int64)
         at, pair = _places(words, first, self.pairs, 2)
         many = self.starts[pair + 1] - self.starts[pair]
@@ -104,6 +119,11 @@ class Items:
         return align(words, passage) if shared >= 2 * copy_at * len(words) - 1 - 1e-9 else 0.0
 
 
+def pairs_needed(length: np.ndarray | int, copy_at: float) -> np.ndarray:
+    """Pairs of neighbouring words that a copy shares at least with an item of ``length`` words."""
+    return np.maximum(1, np.ceil((2 * copy_at - 1) * np.asarray(length) - 1 - 1e-9)).astype(np.int64)
+
+
 def _runs(words: np.ndarray, length: int) -> np.ndarray:
     """One number for each run of ``length`` words."""
     count = max(0, len(words) - length + 1)
@@ -147,11 +167,12 @@ def align(item: np.ndarray, passage: np.ndarray) -> float:
     return float(best) / (MATCH * len(item))
 
 
-def copied_passages(docs: DataFrame, benchmark: DataFrame, copy_at: float = COPY_AT) -> DataFrame:
+def copied_passages(docs: DataFrame, benchmark: DataFrame, copy_at: float = COPY_AT, short_items: bool = True) -> DataFrame:
     """``doc_id, item_id, score`` of every document that holds a copy of a benchmark item.
 
     ``score`` is 1 for a whole exact copy; the best passage counts. Items of fewer
-    than ``MIN_EDITED_WORDS`` words are found as exact copies only. Null texts, texts
+    than ``MIN_EDITED_WORDS`` words are found as exact copies only, or not at all without
+    ``short_items``. Null texts, texts
     without words, and repeated items beyond the first give no rows of their own.
     Documents are read whole. Every copy is found if ``copy_at`` is above 0.5625.
     """
@@ -160,12 +181,14 @@ def copied_passages(docs: DataFrame, benchmark: DataFrame, copy_at: float = COPY
     out = None
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        found = _copies_of(docs, Items.build([(r.item_id, r.text) for r in chosen.collect()]), copy_at)
+        found = _copies_of(docs, Items.build([(r.item_id, r.text) for r in chosen.collect()], copy_at), copy_at, short_items)
         out = found if out is None else out.unionAll(found)
     return out.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
-def _copies_of(docs: DataFrame, items: Items, copy_at: float) -> DataFrame:
+def _copies_of(docs: DataFrame, items: Items, copy_at: float, short_items: bool) -> DataFrame:
+    if not short_items:
+        items.short.clear()
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -193,6 +216,9 @@ def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no copy of a benchmark item, unchanged."""
-    copies = copied_passages(docs, read_text_table(spark, data_dir, "benchmark"))
+    """Documents that hold no copy of a benchmark item, unchanged.
+
+    Items of fewer than ``MIN_EDITED_WORDS`` words cost no document its place, since their words also occur by chance.
+    """
+    copies = copied_passages(docs, read_text_table(spark, data_dir, "benchmark"), short_items=False)
     return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(DOCUMENT_COLUMNS)

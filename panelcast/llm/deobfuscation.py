@@ -26,10 +26,13 @@ LOOK_ALIKE, WILDCARD, DROPPED, REPEATED = 1.0, 2.0, 0.5, 0.7
 
 # Single characters standing apart, four or more: "i d i o t".
 SPACED = re.compile(r"(?: \S){4,}(?=\s)")
-EDGE = re.compile(r"^[^\w@$!*]+|[^\w$!*]+$|([^\w\s])\1{2,}$|!+$")
+EDGE = re.compile(r"^[^\w@$!*]+|(?<![^\w$!*])[^\w$!*]+$|([^\w\s])\1{2,}$|!+$")
 REPEATS = re.compile(r"(.)\1\1")
+DOUBLED = re.compile(r"(.)\1")
 # More than three of a character say no more than three; each * can stand for a letter of its own.
 LONG_REPEATS = re.compile(r"([^*])\1{3,}")
+# A longer mask hides no word that could be told, and a longer line of marks says no more than one of eight.
+LONG_MARKS = re.compile(r"([^\w\s])\1{8,}")
 # Amounts, dates and times, or digits standing apart.
 NUMBER = re.compile(r"[+-]?[$€£]?\d+(?:[.,:/'-]\d+)*[$€£%]?|(?:\s*\d)+")
 
@@ -108,9 +111,11 @@ class Restorer:
         self.seen: dict[str, str] = {}
 
     def restore(self, token: str) -> str:
-        core = EDGE.sub("", EDGE.sub("", token))
+        core = EDGE.sub("", EDGE.sub("", LONG_MARKS.sub(r"\1" * 8, token)))
         if not core or core.isalpha() and not REPEATS.search(core):
-            return core
+            # A doubled letter may belong there or not, so both readings count.
+            plain = decode(core, self.costs) if DOUBLED.search(core) else core
+            return core if plain == core else f"{core} {plain}"
         return core if NUMBER.fullmatch(core) else decode(core, self.costs)
 
     def words(self, text: str) -> set[str]:
@@ -118,11 +123,12 @@ class Restorer:
         if len(self.seen) > self.cache_entries:
             self.seen.clear()
         text = text.lower()
-        tokens = set(text.split())
+        every = text.split()
+        tokens = set(every)
         for new in [t for t in tokens if t not in self.seen]:
             self.seen[new] = self.restore(new)
         words = set(map(self.seen.__getitem__, tokens))
-        words.update(decode(m[0], self.costs) for m in SPACED.finditer(f" {text} ") if not NUMBER.fullmatch(m[0]))
+        words.update(decode(m[0], self.costs) for m in SPACED.finditer(f" {' '.join(every)} ") if not NUMBER.fullmatch(m[0]))
         for several in [w for w in words if " " in w]:
             words.remove(several)
             words.update(several.split())

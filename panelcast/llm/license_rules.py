@@ -27,16 +27,20 @@ lgpl-2.1 | 1 | lesser general | (gnu )?lesser general public license v(ersion)?
 lgpl-2.0 | 1 | library general | (gnu )?library general public license v(ersion)? ?2(\.0)?
 lgpl | 2 | lesser general | (gnu )?lesser general public licen[cs]e
 lgpl | 2 | library general | (gnu )?library general public licen[cs]e
+lgpl-3.0 | 1 | lgpl | lgpl ?v?3(\.0)?
+lgpl-2.1 | 1 | lgpl | lgpl ?v?2\.1
+lgpl-2.0 | 1 | lgpl | lgpl ?v?2(\.0)?
 lgpl | 2 | lgpl | \blgpl\b
 agpl-3.0 | 1 | affero general | (gnu )?affero general public license v(ersion)? ?3(\.0)?
 agpl | 2 | affero general | (gnu )?affero general public licen[cs]e
+agpl-3.0 | 1 | agpl | agpl ?v?3(\.0)?
 agpl | 2 | agpl | \bagpl\b
 gfdl-1.3 | 1 | free documentation | (gnu )?free documentation license v(ersion)? ?1\.3
 gfdl-1.2 | 1 | free documentation | (gnu )?free documentation license v(ersion)? ?1\.2
 gfdl | 2 | free documentation | (gnu )?free documentation licen[cs]e
 gpl-exception | 2 | classpath exception | classpath exception
 gpl-exception | 2 | linking exception | linking exception
-apache-2.0 | 1 | apache | apache (software )?license v(ersion)? ?2(\.0)?
+apache-2.0 | 1 | apache | apache (software )?license (v(ersion)? ?)?2(\.0)?
 apache-2.0 | 1 | apache-2.0 | apache-2\.0
 apache-2.0 | 1 | apache.org/licenses | apache\.org/licenses/license-2\.0
 apache-1.1 | 1 | apache | apache (software )?license v(ersion)? ?1\.1
@@ -179,6 +183,8 @@ dual | 3 | dual licen | dual licen[cs]ed?
 """
 
 BETWEEN_WORDS = r"[^a-z0-9]+"
+# A match starts a word, and a version number in its end is whole: neither "submit license" nor "GPL 2.1" counts.
+WORD_START, VERSION_END = r"(?<![a-z0-9])", r"(?!\.?[0-9])"
 
 
 def signature_rules() -> list[tuple[str, int, str, str]]:
@@ -190,7 +196,9 @@ def signature_rules() -> list[tuple[str, int, str, str]]:
     rules = []
     for line in RULES.strip().splitlines():
         label, tier, keyword, pattern = (part.strip() for part in line.split(" | "))
-        rules.append((label, int(tier), keyword, pattern.replace(" ?", "[^a-z0-9]*").replace(" ", BETWEEN_WORDS)))
+        pattern = pattern.replace(" ?", "[^a-z0-9]*").replace(" ", BETWEEN_WORDS)
+        end = VERSION_END if re.search(r"[0-9](\)\?)?(\\b)?$", pattern) else ""
+        rules.append((label, int(tier), keyword, WORD_START + pattern + end))
     for label in dict.fromkeys(r[0] for r in rules):
         tag = label.replace(".", r"\.")
         rules.append((label, 1, "spdx-license-identifier", rf"spdx-license-identifier:\s*{tag}(?![a-z0-9.-])"))

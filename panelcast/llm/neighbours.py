@@ -50,7 +50,8 @@ def fit_index(vectors: DataFrame, k: int, seed: int = 7) -> Index | None:
     x = np.stack(sample.embedding.to_numpy()).astype(np.float64)
     rng = np.random.default_rng(seed)
     rotation = np.linalg.qr(rng.standard_normal((x.shape[1],) * 2))[0]
-    lists = 1 if rows <= 4000 else min(1024, int(np.sqrt(rows) / 4))
+    # Lists grow with the root of the table, as long as the sample holds a few vectors for each.
+    lists = max(1, min(len(x) // 4, int(np.sqrt(rows) / 4)))
     centroids = x[rng.permutation(len(x))[:lists]]
     for _ in range(10):
         nearest = (x @ centroids.T - (centroids ** 2).sum(1) / 2).argmax(1)

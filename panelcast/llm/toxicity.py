@@ -137,7 +137,9 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     rows = words.where("curve").select("toxic", summed("words").alias("e")).select("toxic", "e.*").toPandas()
     words.unpersist()
     x = curve_inputs(rows.total.to_numpy(), rows.most.to_numpy(), rows.n_words.to_numpy())
-    return Model(costs, weights, fit_curve(x, rows.toxic.to_numpy(float)))
+    # With nothing to tell toxic texts by, every score is a half.
+    learnt = weights and rows.toxic.nunique() == 2
+    return Model(costs, weights, fit_curve(x, rows.toxic.to_numpy(float)) if learnt else np.zeros(x.shape[1]))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

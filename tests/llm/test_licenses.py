@@ -44,6 +44,14 @@ def test_wrapped_notices_give_the_same_labels(save_documents, spark):
     assert [got[i].labels for i in range(len(texts))] == [labels for labels in notices.values() for _ in gaps]
 
 
+def test_labels_need_whole_words_and_versions(save_documents, spark):
+    notices = {"LGPL-2.1": "lgpl-2.1", "AGPLv3": "agpl-3.0", "GPLv2": "gpl-2.0", "submit license": "", "a misc license": "",
+               "GPL 2.1": "", "LGPL 3": "lgpl-3.0", "Apache License 2.0.": "apache,apache-2.0", "Apache License 2.7": "apache",
+               "MIT licensed; see www.apache.org/licenses/LICENSE-2.0": "apache-2.0,mit"}
+    got = by_id(license_labels(spark, save_documents(list(enumerate(notices)))))
+    assert [got[i].labels for i in range(len(notices))] == list(notices.values())
+
+
 def test_phrases_match_brute_force(save_documents, spark):
     texts = ["the GNU\tGeneral-Public  License and gnu general public licenses", "ccc by cc, by the MIT license mit",
              "éapache license apache license", "CC BY CC BY", "cc\nby", "apache-license\x00mit_license", "ccby"]

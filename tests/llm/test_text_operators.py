@@ -10,14 +10,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.llm.decontamination import COPY_AT, align, copied_passages
+from panelcast.llm.decontamination import COPY_AT, Items, align, copied_passages, without_benchmark
 from panelcast.llm.deobfuscation import Restorer, trigram_costs, word_counts
 from panelcast.llm.hashing import PUNCTUATION, hash_words
 from panelcast.llm.jaccard import similar_documents
-from panelcast.llm.neighbours import search
+from panelcast.llm.neighbours import fit_index, search
 from panelcast.llm.packing import WordTokenizer, pack_lengths, packed_pieces
 from panelcast.llm.quotes import link_quotations
 from panelcast.llm.token_counts import Counter, count_tokens
+from panelcast.llm.toxicity import train
 from panelcast.llm.url_model import RULES, judge_urls
 from panelcast.llm.warc import read_records, write_archives
 
@@ -125,6 +126,26 @@ def test_benchmark_copies_match_brute_force(spark):
     assert {(r.doc_id, r.item_id): r.score for r in got} == {k: s for k, s in scores.items() if s >= COPY_AT}
 
 
+def test_items_with_common_words_are_found_by_their_rare_pairs(spark):
+    # Every item opens alike; copies corrupted for the test keep the opening and lose other words.
+    items = [f"what is the name of the {sentence(200 + i, 5 + i)}" for i in range(30)]
+    docs = [" ".join(w if k < 7 or k % n else f"new{k}" for k, w in enumerate(item.split())) for item in items for n in (2, 3, 4, 90)]
+    hashes = lambda text: hash_words([text.encode()], PUNCTUATION)[0]
+    scores = {(d, i): align(hashes(item), hashes(doc)) for d, doc in enumerate(docs) for i, item in enumerate(items)}
+    got = copied_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                          spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert Items.build(list(enumerate(items)), COPY_AT).unseeded.max() > 0
+    assert {(r.doc_id, r.item_id): r.score for r in got} == {k: s for k, s in scores.items() if s >= COPY_AT}
+
+
+def test_short_items_cost_no_document_its_place(spark, save_documents):
+    item = sentence(12, 20)
+    folder = save_documents([(1, "Lima is a town"), (2, f"so {item} it is"), (3, None), (None, "Lima")])
+    spark.createDataFrame([(1, "Lima"), (2, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    kept = without_benchmark(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "Lima"), (1, "Lima is a town"), (3, None)]
+
+
 def test_short_benchmark_items_are_found_exactly(spark):
     docs = [(1, "So: what is the capital of Peru?"), (2, "what is a capital of peru"), (3, "What is the"), (4, "capital of Peru"), (5, "Lima")]
     items = [(1, "What is the capital of Peru?"), (2, "lima"), (3, "?!")]
@@ -152,6 +173,36 @@ def test_disguises_of_any_length_are_restored(spark):
         assert restorer.restore(number) == number.strip("%")
 
 
+def test_doubled_letters_and_wide_gaps_are_restored(spark):
+    # Insults and a mask, disguised for the test.
+    plain = spark.createDataFrame([("you are an idiot and a stupid loser " * 50,)], "text string")
+    restorer = Restorer(trigram_costs(word_counts(plain)))
+    assert {"stupid", "stuupid"} <= restorer.words("stuupid")
+    for gap in ("  ", "\t", " \n "):
+        assert "idiot" in restorer.words(gap.join("idiot"))
+    assert restorer.words("a" + "*" * 100_000 + "b")
+
+
+@pytest.mark.parametrize("toxic", [0, 1])
+def test_labels_of_one_kind_reject_nothing(spark, toxic):
+    texts = [None, "", *(sentence(i, 20) for i in range(60))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = train(docs, docs.select("doc_id", F.lit(toxic).alias("toxic")))
+    assert all(r.score <= 0.5 for r in docs.select(model.score(F.col("text")).alias("score")).collect())
+
+
+def test_neighbours_from_many_lists_reach_the_recall(spark):
+    rng = np.random.default_rng(5)
+    x = (rng.standard_normal((40, 16))[rng.integers(0, 40, 6000)] + 0.5 * rng.standard_normal((6000, 16))).astype("float32")
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    assert len(fit_index(rows, 20).centroids) > 10
+    got = search(rows, F.col("vec_id") % 100 == 0).toPandas()
+    best = {q: set(np.argsort(-np.where(np.arange(6000) == q, -np.inf, x @ x[q]))[:20].tolist()) for q in range(0, 6000, 100)}
+    assert got.groupby("query_id").size().eq(20).all()
+    assert sum(v in best[q] for q, v in zip(got.query_id, got.vec_id)) >= 0.9 * 20 * len(best)
+    assert search(rows.limit(0), F.col("vec_id") % 100 == 0).count() == 0
+
+
 def test_neighbours_match_brute_force(spark):
     x = np.random.default_rng(2).standard_normal((300, 16)).astype("float32")
     x[5] = x[6] = x[7]
