@@ -1,9 +1,11 @@
 """Rebuild conversations from messages that quote one another.
 
 Each message is cut into its own words and what it quotes, by quote level.
-Lines it quotes directly are normalised, hashed and joined to the messages that
-wrote them; the message that wrote most of them is its parent. Parents give the threads and
-the order of replies, and the quotes are left out of the texts.
+Quoted lines are normalised, hashed and joined to the messages that wrote them.
+The message that wrote most of the lines at the first level with a known writer
+is the parent: usually the one replied to, or the one before it where that was
+empty or is missing. Parents give the threads and the order of replies, and the
+quotes are left out of the texts.
 """
 
 from __future__ import annotations
@@ -19,13 +21,17 @@ from panelcast.session import work_dir
 
 MARKS = re.compile(r"^[ \t]*((?:>[ \t]?)+)")
 ATTRIBUTION = re.compile(r"^(on .{3,200} wrote|.{1,80} (wrote|schrieb|escribió|a écrit)) ?:\s*$", re.I)
-PARTS = "struct<body: string, own: array<string>, quoted: array<string>, levels: int>"
+PARTS = "struct<body: string, own: array<string>, quoted: array<struct<level: int, line: string>>, levels: int>"
 # Message ids in one stretch when looking for the latest earlier writer of a line.
 STRETCH = 65_536
 
 
-def split_quotes(text: str) -> tuple[str, list[str], list[str], int]:
-    """Own text, own lines, lines quoted at the first level, and the deepest level; lines are normalised."""
+def normalised(line: str) -> str:
+    return " ".join(line.casefold().split())
+
+
+def split_quotes(text: str) -> tuple[str, list[str], list[tuple[int, str]], int]:
+    """Own text, own lines, quoted lines with their levels, and the deepest level; lines are normalised."""
     own, quoted, deepest = [], [], 0
     for line in text.split("\n"):
         marks = MARKS.match(line)
@@ -35,37 +41,39 @@ def split_quotes(text: str) -> tuple[str, list[str], list[str], int]:
         deepest = max(deepest, level)
         if level == 0:
             own.append(line)
-        elif level == 1:
-            quoted.append(line[marks.end():])
-    normal = lambda lines: [n for n in (" ".join(line.casefold().split()) for line in lines) if n]
-    return "\n".join(own).strip(), normal(own), normal(quoted), deepest
+        elif words := normalised(line[marks.end():]):
+            quoted.append((level, words))
+    return "\n".join(own).strip(), [n for n in map(normalised, own) if n], quoted, deepest
 
 
 def _parts(text: Column) -> Column:
     @F.pandas_udf(PARTS)
     def split(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([split_quotes(t) for t in batch], columns=["body", "own", "quoted", "levels"])
+            parts = pd.DataFrame([split_quotes(t) for t in batch], columns=["body", "own", "quoted", "levels"])
+            parts["quoted"] = [[{"level": level, "line": line} for level, line in lines] for lines in parts["quoted"]]
+            yield parts
     return split(F.coalesce(text, F.lit("")))
 
 
 def latest_writers(quoted: DataFrame, written: DataFrame) -> DataFrame:
-    """For each ``message_id, line`` in ``quoted``, ``writer``: the latest earlier message in ``written`` with it.
+    """For each ``message_id, level, line`` in ``quoted``, ``writer``: the latest earlier message in ``written`` with it.
 
     Lines are compared within stretches of message ids, and one row for each
     stretch carries the last writer on, so a line that a third of all messages share
     never meets in one task.
     """
     stretch = F.floor(F.col("message_id") / STRETCH)
-    rows = written.select("line", "message_id", F.lit(0).alias("size"), F.col("message_id").alias("wrote")).unionByName(
-        quoted.select("line", "message_id", "size", F.lit(None).cast("long").alias("wrote"))).withColumn("stretch", stretch)
+    rows = written.select("line", "message_id", F.lit(0).alias("level"), F.lit(0).alias("size"),
+                          F.col("message_id").alias("wrote")).unionByName(
+        quoted.select("line", "message_id", "level", "size", F.lit(None).cast("long").alias("wrote"))).withColumn("stretch", stretch)
     here = Window.partitionBy("line", "stretch").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
     near = rows.withColumn("writer", F.max("wrote").over(here)).where("wrote is null")
     before = Window.partitionBy("line").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried = rows.groupBy("line", "stretch").agg(F.max("wrote").alias("last")).select(
         "line", "stretch", F.max("last").over(before).alias("carried"))
     return near.join(carried, ["line", "stretch"]).select(
-        "message_id", "size", F.coalesce("writer", "carried").alias("writer")).where("writer is not null")
+        "message_id", "level", "size", F.coalesce("writer", "carried").alias("writer")).where("writer is not null")
 
 
 def _threads(parents: DataFrame) -> DataFrame:
@@ -98,12 +106,12 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     messages.where("message_id is not null").dropDuplicates(["message_id"]).select(
         "message_id", "role", _parts(F.col("text")).alias("p")).select("message_id", "role", "p.*").write.parquet(folder)
     parts = messages.sparkSession.read.parquet(folder)
-    line = lambda name: F.explode(F.array_distinct(name)).alias("line")
-    hashed = F.xxhash64("line").alias("line")
-    written = parts.select("message_id", line("own")).select("message_id", hashed)
-    quoted = parts.select("message_id", line("quoted")).select("message_id", hashed, F.length("line").alias("size"))
-    votes = latest_writers(quoted, written).groupBy("message_id", "writer").agg(F.sum("size").alias("size"))
-    parents = votes.groupBy("message_id").agg(F.max(F.struct("size", "writer")).alias("best")).select(
+    written = parts.select("message_id", F.explode(F.array_distinct("own")).alias("line")).select(
+        "message_id", F.xxhash64("line").alias("line"))
+    quoted = parts.select("message_id", F.inline(F.array_distinct("quoted"))).select(
+        "message_id", "level", F.xxhash64("line").alias("line"), F.length("line").alias("size"))
+    votes = latest_writers(quoted, written).groupBy("message_id", "level", "writer").agg(F.sum("size").alias("size"))
+    parents = votes.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "size", "writer")).alias("best")).select(
         "message_id", F.col("best.writer").alias("parent_id"))
     threads = _threads(parts.select("message_id").join(parents, "message_id", "left"))
     header = F.concat(F.lit("<|"), F.coalesce("role", F.lit("user")), F.lit("|>\n"), F.col("body"))
