@@ -13,6 +13,7 @@ import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
@@ -29,6 +30,9 @@ RECORDS = ("page_id long, url string, payload binary, payload_bytes long, payloa
 GAP_BYTES = 64 * 1024
 READ_BYTES = 8 * 1024 * 1024
 ROWS_AT_ONCE = 512
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Pages come without their HTTP headers; a response record needs some.
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
 def digest(payload: Column) -> Column:
@@ -36,23 +40,30 @@ def digest(payload: Column) -> Column:
     return F.upper(F.sha1(F.coalesce(payload, F.lit("")).cast("binary")))
 
 
-def _record(page_id: int, url: str | None, payload: bytes, sha: str, refers_to: int | None) -> bytes:
+def _store(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder, which Spark may name with a scheme of its own for S3."""
+    scheme, found, rest = folder.partition("://")
+    return fs.FileSystem.from_uri(f"s3://{rest}" if found and scheme in ("s3a", "s3n") else folder)
+
+
+def _record(page_id: int, url: str | None, payload: bytes, sha: str, refers_to: int | None, written: str) -> bytes:
     """One gzip member. A URL's line breaks and other control characters are percent-encoded."""
     target = "".join(c if c > " " else f"%{ord(c):02X}" for c in url or "")
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha1:{sha}",
-            f"X-Payload-Length: {len(payload)}"]
+            f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {written}", f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha1:{sha}",
+            f"X-Payload-Length: {len(payload)}", "Content-Type: application/http; msgtype=response"]
     if refers_to is not None:
-        head.append(f"WARC-Refers-To: <urn:page:{refers_to}>")
-    body = payload if refers_to is None else b""
+        head += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {SAME_PAYLOAD}"]
+    body = HTTP_HEAD + (payload if refers_to is None else b"")
     head.append(f"Content-Length: {len(body)}")
     return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n", 4, mtime=0)
 
 
 def _parse(member: bytes) -> tuple[dict[str, str], bytes]:
+    """Header fields and payload of one gzip member."""
     head, _, rest = gzip.decompress(member).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return fields, rest[:int(fields["Content-Length"])]
+    return fields, rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -62,18 +73,20 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     Of equal payloads the one with the largest ``page_id`` is stored. An
     archive's name is new for each attempt at a task, and only the attempt
     that succeeds enters the index, so lost executors leave it whole. Rows
-    without a ``page_id`` have no record and are left out.
+    without a ``page_id`` have no record and are left out; rows that share one
+    have a record each.
     """
+    written = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.where("page_id is not null").select("page_id", "url", "html")
     owners = rows.select("page_id", digest(F.col("html")).alias("sha")).groupBy("sha").agg(
         F.max("page_id").alias("owner"), F.count("*").alias("copies")).where("copies > 1")
     repeats = rows.select("page_id", digest(F.col("html")).alias("sha")).join(owners, "sha").where(
-        "page_id != owner").select("page_id", F.col("owner").alias("refers_to")).distinct()
-    linked = rows.join(repeats, "page_id", "left").select(
+        "page_id != owner").select("page_id", "sha", F.col("owner").alias("refers_to")).distinct()
+    linked = rows.withColumn("sha", digest(F.col("html"))).join(repeats, ["page_id", "sha"], "left").select(
         "page_id", "url", F.coalesce("html", F.lit("")).alias("html"), "refers_to")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         store.create_dir(root, recursive=True)
         name, out, offset = f"{uuid.uuid4().hex}.warc.gz", None, 0
         for whole in batches:
@@ -83,7 +96,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 for row in batch.to_pylist():
                     payload = row["html"].encode()
                     sha = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-                    member = _record(row["page_id"], row["url"], payload, sha, row["refers_to"])
+                    member = _record(row["page_id"], row["url"], payload, sha, row["refers_to"], written)
                     out.write(member)
                     index.append((row["page_id"], row["url"], name, offset, len(member), sha))
                     offset += len(member)
@@ -109,7 +122,7 @@ def read_records(selected: DataFrame, folder: str, with_payload: bool = True) ->
     have a null payload, and the length and digest of the full one.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         for batch in batches:
             for span in _spans(batch.select(["archive", "offset", "length", "url"]).to_pylist()):
                 with store.open_input_file(f"{root}/{span[0]['archive']}") as f:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
 import zlib
@@ -224,6 +225,17 @@ def test_quoted_replies_give_back_their_threads(spark):
     assert got[4].body == "Thanks!" and got[4].levels == 2
 
 
+def test_quotes_link_by_the_first_level_with_a_known_writer(spark):
+    # Messages made up for the test: 3 follows an empty reply, 4 a reply that is missing, 5 repeats a row.
+    rows = [(1, "user", "How do I bake bread?"), (2, "bot", "> How do I bake bread?"), (3, "user", "Hello?\n> \n>> How do I bake bread?"),
+            (4, "user", "Why?\n> Because it is so.\n>> Hello?"), (5, "bot", "Yes.\n> Why?"), (5, "bot", "Yes.\n> Why?"), (None, "bot", "x")]
+    schema = "message_id long, role string, text string"
+    got = link_quotations(spark.createDataFrame(rows, schema)).collect()
+    assert [(r.message_id, r.parent_id, r.thread_id, r.depth) for r in got] == [
+        (1, None, 1, 0), (2, 1, 1, 1), (3, 1, 1, 1), (4, 3, 1, 2), (5, 4, 1, 3)]
+    assert link_quotations(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = ["https://WWW.Example.net/en/1?x", "http://a.net", "http://example.com/de/x", "http://b.org/fr/#t", "xnet/", None, "http://notnet/"]
     got = {r.url: r for r in judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), RULES).collect()}
@@ -241,3 +253,20 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert (got[3].record_type, got[3].refers_to) == ("revisit", 4)
     assert bytes(got[5].payload).decode() == pages[4][2] and bytes(got[2].payload) == b"same"
     assert [r.page_id for r in read_records(index.where("page_id = 5"), folder).collect()] == [5]
+
+
+def test_archives_hold_valid_records_and_keep_repeated_ids_apart(spark, tmp_path):
+    folder = str(tmp_path / "warc")
+    pages = [(1, "http://a/", "x"), (1, "http://a/", "y"), (2, "http://b/", "x"), (3, "http://c/", "y"), (None, "http://d/", "x")]
+    index = write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
+    assert sorted((r.page_id, r.record_type, r.refers_to) for r in read_records(index, folder).collect()) == [
+        (1, "revisit", 2), (1, "revisit", 3), (2, "response", None), (3, "response", None)]
+    records = b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "warc").glob("*.warc.gz")).split(b"WARC/1.1\r\n")[1:]
+    for record in records:
+        head, _, rest = record.partition(b"\r\n\r\n")
+        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n"))
+        assert {"WARC-Record-ID", "WARC-Date", "WARC-Type", "Content-Type"} <= fields.keys()
+        assert ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
+        assert rest[int(fields["Content-Length"]):] == b"\r\n\r\n" and rest.startswith(b"HTTP/1.1 200 OK\r\n")
+    empty = write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
+    assert read_records(empty, str(tmp_path / "none")).count() == 0
