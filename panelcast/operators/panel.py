@@ -120,11 +120,13 @@ def observed_panel(counts: DataFrame, keys: Sequence[str], label: str, target: s
 
     Used where periods are text labels that cannot be stepped (year-week labels,
     pooled months). The spine is a one-row sorted set of observed labels; its
-    size is bounded by the number of distinct labels in the time span.
+    size is bounded by the number of distinct labels in the time span. It is taken
+    from the per-series maps, whose shuffle is reused, so events are read once.
     """
     keys = list(keys)
     maps = series_count_maps(counts, keys, label, target)
-    spine = counts.agg(F.array_sort(F.collect_set(label)).alias("_spine"))
+    spine = (maps.select(F.explode(F.map_keys("_counts")).alias("_label"))
+             .agg(F.array_sort(F.collect_set("_label")).alias("_spine")))
     return (maps.crossJoin(F.broadcast(spine))
             .select(*keys, "_counts", F.explode("_spine").alias(label))
             .select(*keys, label, _lookup(F.col("_counts"), F.col(label)).alias(target)))

@@ -348,22 +348,19 @@ def canonical_weekly_panel(spark: SparkSession, data_dir: str, max_dimension_row
 
     A category text whose normal form (trimmed, lower case, '-' as '_') is a
     canonical id of the code table counts under that id; any other text keeps
-    its own series. The mapping is computed once per distinct text and joined
-    back as a size-checked broadcast (there are few distinct texts).
+    its own series. Rows are counted by text and week first, so the feed is read
+    once and only the few counts are renamed and added up.
     """
     from panelcast.operators.quality import normal_category
     from panelcast.operators.sizing import broadcast_if_small
     from panelcast.sources.tables import read_offense_codes
 
-    reports = read_offense_reports(spark, data_dir)
+    counts = kept_weekly_counts(read_offense_reports(spark, data_dir))
     canon = read_offense_codes(spark, data_dir).select(F.col(CATEGORY).alias("_canon")).distinct()
-    texts = reports.where(F.col(CATEGORY).isNotNull()).select(F.col(CATEGORY).alias("_raw")).distinct()
-    mapping = (texts.join(broadcast_if_small(canon, max_dimension_rows),
-                          normal_category(F.col("_raw")) == F.col("_canon"), "left")
-               .select("_raw", F.coalesce("_canon", "_raw").alias("_series")))
-    folded = (reports.join(broadcast_if_small(mapping, max_dimension_rows), reports[CATEGORY] == mapping["_raw"], "left")
-              .withColumn(CATEGORY, F.col("_series")).drop("_raw", "_series"))
-    return weekly_panel_from_reports(folded)
+    named = (counts.join(broadcast_if_small(canon, max_dimension_rows),
+                         normal_category(F.col(CATEGORY)) == F.col("_canon"), "left")
+             .groupBy(F.coalesce("_canon", CATEGORY).alias("series_id"), "period").agg(F.sum("target").alias("target")))
+    return dense_panel(named, ["series_id"], "period", "week")
 
 
 CANONICAL_WEEKLY_PANEL_SQL = WEEKLY_PANEL_SQL.replace(
