@@ -77,19 +77,28 @@ def latest_writers(quoted: DataFrame, written: DataFrame) -> DataFrame:
 
 
 def _threads(parents: DataFrame) -> DataFrame:
-    """``message_id, parent_id, thread_id, depth`` by following parents, twice as far in each round."""
+    """``message_id, parent_id, thread_id, depth`` by following parents, twice as far in each round.
+
+    Messages that have reached the start of their thread are ``done`` and are
+    only looked up from then on, so long threads cost the short ones nothing.
+    """
     spark, folder, step = parents.sparkSession, work_dir(parents.sparkSession, "threads"), 0
+    root = F.col("parent_id").isNull()
     parents.select("message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("thread_id"),
-                   F.col("parent_id").isNotNull().cast("int").alias("depth")).write.parquet(f"{folder}/0")
+                   F.when(root, 0).otherwise(1).alias("depth"), root.alias("done")).write.parquet(f"{folder}/0")
+    finished = None
     while True:
         now = spark.read.parquet(f"{folder}/{step}")
-        above = now.select(F.col("message_id").alias("up"), F.col("thread_id").alias("top"), F.col("depth").alias("more"))
-        if not now.join(above.where("more > 0"), F.col("thread_id") == F.col("up"), "left_semi").where("depth > 0").take(1):
-            return now
+        finished = finished.unionByName(now.where("done")) if finished else now.where("done")
+        following = now.where("not done")
+        if not following.take(1):
+            return finished.drop("done")
+        above = finished.unionByName(following).select(
+            F.col("message_id").alias("up"), F.col("thread_id").alias("top"), F.col("depth").alias("more"), F.col("done").alias("ends"))
         step += 1
-        now.join(above, F.col("thread_id") == F.col("up")).select(
-            "message_id", "parent_id", F.col("top").alias("thread_id"), (F.col("depth") + F.col("more")).alias("depth")
-        ).write.parquet(f"{folder}/{step}")
+        following.join(above, F.col("thread_id") == F.col("up")).select(
+            "message_id", "parent_id", F.col("top").alias("thread_id"), (F.col("depth") + F.col("more")).alias("depth"),
+            F.col("ends").alias("done")).write.parquet(f"{folder}/{step}")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:

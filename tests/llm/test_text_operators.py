@@ -236,6 +236,16 @@ def test_quotes_link_by_the_first_level_with_a_known_writer(spark):
     assert link_quotations(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_long_and_short_threads_are_followed_to_their_start(spark):
+    # Messages made up for the test: one thread of 40 replies, and 20 of a message with one reply.
+    rows = [(i, "user", f"long {i}" + (f"\n> long {i - 1}" if i else "")) for i in range(41)]
+    for i in range(100, 140, 2):
+        rows += [(i, "user", f"short {i}"), (i + 1, "bot", f"short {i + 1}\n> short {i}")]
+    got = link_quotations(spark.createDataFrame(rows, "message_id long, role string, text string")).collect()
+    assert {r.message_id: (r.thread_id, r.depth) for r in got} == {
+        i: (0, i) if i < 100 else (i - i % 2, i % 2) for i, *_ in rows} and len(got) == len(rows)
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = ["https://WWW.Example.net/en/1?x", "http://a.net", "http://example.com/de/x", "http://b.org/fr/#t", "xnet/", None, "http://notnet/"]
     got = {r.url: r for r in judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), RULES).collect()}
